@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from creditlens.plans import analysis_jobs as ana
+from creditlens.plans import audit_jobs as aud
 from creditlens.plans import segment_reports as seg
 
 JOBS = {
@@ -19,4 +21,32 @@ JOBS = {
     "share_by_status": seg.share_by_status,
     "interest_by_home_ownership": seg.interest_by_home_ownership,
     "interest_by_income_band": seg.interest_by_income_band,
+    "describe_table": aud.describe_table,
+    "missing_profile": aud.missing_profile,
+    "distinct_values": aud.distinct_values,
+    "duplicate_applications": aud.duplicate_applications,
+    "approx_distinct_profiles": aud.approx_distinct_profiles,
+    "approx_numeric_quantiles": aud.approx_numeric_quantiles,
+    "zscore_outliers": aud.zscore_outliers,
+    "zscore_summary": aud.zscore_summary,
+    "zscore_top_outliers": aud.zscore_top_outliers,
+    "code_rule_violations": aud.code_rule_violations,
+    "catalog_rule_violations": aud.catalog_rule_violations,
+    "iqr_outliers": aud.iqr_outliers,
+    "treat_outliers": aud.treat_outliers,
+    "normalize_categories": aud.normalize_categories,
+    "impute_mean": aud.impute_mean,
+    "impute_median": aud.impute_median,
+    "impute_mode": aud.impute_mode,
+    "impute_constant": aud.impute_constant,
+    "correlation_matrix": ana.correlation_matrix,
+    "default_correlation": ana.default_correlation,
+    "income_amount_density": ana.income_amount_density,
+    "segment_lift": ana.segment_lift,
+    "relative_risk": ana.relative_risk,
+    "amount_by_income_band": ana.amount_by_income_band,
+    "interest_gap": ana.interest_gap,
+    "adjusted_interest_gap": ana.adjusted_interest_gap,
+    "monthly_default_trend": ana.monthly_default_trend,
+    "late_arrivals": ana.late_arrivals,
 }
