@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from creditlens.plans import analysis_jobs as ana
 from creditlens.plans import audit_jobs as aud
+from creditlens.plans import lending_jobs as lend
 from creditlens.plans import segment_reports as seg
+from creditlens.plans import star_jobs as st
 
 JOBS = {
     "default_rate_by_grade": seg.default_rate_by_grade,
@@ -49,4 +51,21 @@ JOBS = {
     "adjusted_interest_gap": ana.adjusted_interest_gap,
     "monthly_default_trend": ana.monthly_default_trend,
     "late_arrivals": ana.late_arrivals,
+    "build_star_schema": st.build_star_schema,
+    "dim_customer": st.dim_customer,
+    "dim_loan": st.dim_loan,
+    "dim_date": st.dim_date,
+    "analysis_view": st.analysis_view,
+    "complete_case_fact": st.complete_case_fact,
+    "null_profile": st.null_profile,
+    "table_row_counts": lend.table_row_counts,
+    "approval_funnel": lend.approval_funnel,
+    "approval_rate_gap": lend.approval_rate_gap,
+    "fairness_metrics": lend.fairness_metrics,
+    "merge_status_updates": lend.merge_status_updates,
+    "portfolio_exposure": lend.portfolio_exposure,
+    "vintage_default_curve": lend.vintage_default_curve,
+    "referential_integrity": lend.referential_integrity,
+    "regional_enrichment": lend.regional_enrichment,
+    "default_rate_by_unemployment_band": lend.default_rate_by_unemployment_band,
 }
