@@ -5,6 +5,7 @@ from __future__ import annotations
 from creditlens.plans import analysis_jobs as ana
 from creditlens.plans import audit_jobs as aud
 from creditlens.plans import lending_jobs as lend
+from creditlens.plans import model_jobs as mdl
 from creditlens.plans import segment_reports as seg
 from creditlens.plans import star_jobs as st
 
@@ -68,4 +69,14 @@ JOBS = {
     "referential_integrity": lend.referential_integrity,
     "regional_enrichment": lend.regional_enrichment,
     "default_rate_by_unemployment_band": lend.default_rate_by_unemployment_band,
+    "model_features": mdl.model_features,
+    "train_test_split": mdl.train_test_split,
+    "logistic_fit": mdl.logistic_fit,
+    "score_applications": mdl.score_applications,
+    "holdout_roc_auc": mdl.holdout_roc_auc,
+    "feature_importance": mdl.feature_importance,
+    "classification_metrics": mdl.classification_metrics,
+    "tree_default_model": mdl.tree_default_model,
+    "score_band_monitoring": mdl.score_band_monitoring,
+    "rate_roc_auc": mdl.rate_roc_auc,
 }
