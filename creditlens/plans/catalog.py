@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from creditlens.plans import analysis_jobs as ana
 from creditlens.plans import audit_jobs as aud
+from creditlens.plans import ingest_jobs as ing
 from creditlens.plans import lending_jobs as lend
 from creditlens.plans import model_jobs as mdl
 from creditlens.plans import segment_reports as seg
@@ -79,4 +80,6 @@ JOBS = {
     "tree_default_model": mdl.tree_default_model,
     "score_band_monitoring": mdl.score_band_monitoring,
     "rate_roc_auc": mdl.rate_roc_auc,
+    "ingest_landing_csv": ing.ingest_landing_csv,
+    "landing_rejects_by_file": ing.landing_rejects_by_file,
 }
