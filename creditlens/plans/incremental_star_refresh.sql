@@ -1,0 +1,26 @@
+-- Fact with first-seen profile keys: a profile's key is the smallest id among the rows of the first batch
+-- carrying it (one batch for rows received before 2025-01-01, then one per received date).
+WITH a AS (
+  SELECT *, CASE WHEN received_at::DATE < DATE '2025-01-01' THEN '0000-00-00' ELSE strftime(received_at::DATE, '%Y-%m-%d') END AS b
+  FROM loan_applications
+), cur AS (
+  SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY received_at DESC) = 1
+), dc AS (
+  SELECT person_age, person_income, person_home_ownership, person_emp_length, cb_person_default_on_file, cb_person_cred_hist_length,
+         min({'b': b, 'i': application_id}).i AS customer_id
+  FROM a GROUP BY ALL
+), dl AS (
+  SELECT loan_intent, loan_grade, loan_amnt, loan_int_rate, loan_percent_income, loan_status,
+         min({'b': b, 'i': application_id}).i AS loan_id
+  FROM a GROUP BY ALL
+)
+SELECT c.application_id, dc.customer_id, dl.loan_id, CASE WHEN c.loan_status = 1 THEN 1 ELSE 0 END AS default_flag
+FROM cur c
+JOIN dc ON c.person_age IS NOT DISTINCT FROM dc.person_age AND c.person_income IS NOT DISTINCT FROM dc.person_income
+       AND c.person_home_ownership IS NOT DISTINCT FROM dc.person_home_ownership
+       AND c.person_emp_length IS NOT DISTINCT FROM dc.person_emp_length
+       AND c.cb_person_default_on_file IS NOT DISTINCT FROM dc.cb_person_default_on_file
+       AND c.cb_person_cred_hist_length IS NOT DISTINCT FROM dc.cb_person_cred_hist_length
+JOIN dl ON c.loan_intent IS NOT DISTINCT FROM dl.loan_intent AND c.loan_grade IS NOT DISTINCT FROM dl.loan_grade
+       AND c.loan_amnt IS NOT DISTINCT FROM dl.loan_amnt AND c.loan_int_rate IS NOT DISTINCT FROM dl.loan_int_rate
+       AND c.loan_percent_income IS NOT DISTINCT FROM dl.loan_percent_income AND c.loan_status IS NOT DISTINCT FROM dl.loan_status
