@@ -7,6 +7,7 @@ from creditlens.plans import audit_jobs as aud
 from creditlens.plans import ingest_jobs as ing
 from creditlens.plans import lending_jobs as lend
 from creditlens.plans import model_jobs as mdl
+from creditlens.plans import pipeline as pipe
 from creditlens.plans import refresh_jobs as ref
 from creditlens.plans import segment_reports as seg
 from creditlens.plans import star_jobs as st
@@ -85,4 +86,7 @@ JOBS = {
     "landing_rejects_by_file": ing.landing_rejects_by_file,
     "upsert_applications": ref.upsert_applications,
     "incremental_star_refresh": ref.incremental_star_refresh,
+    "quality_audit": pipe.quality_audit,
+    "credit_risk_report": pipe.credit_risk_report,
+    "nightly_refresh": pipe.nightly_refresh,
 }
