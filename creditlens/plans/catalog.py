@@ -10,6 +10,7 @@ from creditlens.plans import model_jobs as mdl
 from creditlens.plans import pipeline as pipe
 from creditlens.plans import refresh_jobs as ref
 from creditlens.plans import segment_reports as seg
+from creditlens.plans import stream_jobs as strm
 from creditlens.plans import star_jobs as st
 
 JOBS = {
@@ -89,4 +90,8 @@ JOBS = {
     "quality_audit": pipe.quality_audit,
     "credit_risk_report": pipe.credit_risk_report,
     "nightly_refresh": pipe.nightly_refresh,
+    "stream_approval_rates": strm.stream_approval_rates,
+    "stream_status_monitor": strm.stream_status_monitor,
+    "stream_landing_ingest": strm.stream_landing_ingest,
+    "stream_application_scoring": strm.stream_application_scoring,
 }

@@ -161,3 +161,21 @@ class TableStore:
         if latest is None:
             return self.spark.createDataFrame([], "table_name string, n_rows bigint")
         return latest.select("table_name", F.col("n_rows").cast("bigint"))
+
+    def write_epoch(self, df: DataFrame, name: str, epoch_id: int) -> None:
+        """Publish the rows of one stream micro-batch as part of the log ``name``.
+
+        A replayed epoch (after a restart) publishes a new version of the same
+        epoch, which replaces the earlier one when the log is read, so every
+        micro-batch counts exactly once.
+        """
+        self.write(df, f"{name}/epoch={int(epoch_id):012d}", run_id=name)
+
+    def read_log(self, name: str, schema: T.StructType | str) -> DataFrame:
+        """Union of the newest version of every published epoch of the log ``name``."""
+        latest = self.latest(run_id=name)
+        paths = [] if latest is None else [r.path for r in latest.select("path").collect()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
