@@ -15,6 +15,7 @@ from creditlens import schema as S
 from creditlens.functions import nan_to_null
 from creditlens.operators import profile, quality
 from creditlens.plans.common import applications, current
+from creditlens.sources.tables import stage
 
 
 def describe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,19 +55,25 @@ def approx_numeric_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _audited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current applications' id and numeric audit columns, written once for the passes that follow."""
+    cols = current(spark, tables_dir).select("application_id", *S.AUDIT_NUMERIC_COLUMNS)
+    return stage(cols, "audited_numbers")
+
+
 def zscore_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every value more than three sample standard deviations from its column mean."""
-    return quality.zscore_outliers(current(spark, tables_dir), S.AUDIT_NUMERIC_COLUMNS, S.ZSCORE_THRESHOLD)
+    return quality.zscore_outliers(_audited(spark, tables_dir), S.AUDIT_NUMERIC_COLUMNS, S.ZSCORE_THRESHOLD)
 
 
 def zscore_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outlier count and share, mean, sd and three-sigma bounds per numeric column."""
-    return quality.zscore_summary(current(spark, tables_dir), S.AUDIT_NUMERIC_COLUMNS, S.ZSCORE_THRESHOLD)
+    return quality.zscore_summary(_audited(spark, tables_dir), S.AUDIT_NUMERIC_COLUMNS, S.ZSCORE_THRESHOLD)
 
 
 def zscore_top_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most extreme z-score outliers of each numeric column."""
-    return quality.top_outliers(current(spark, tables_dir), S.AUDIT_NUMERIC_COLUMNS, 5, S.ZSCORE_THRESHOLD)
+    return quality.top_outliers(_audited(spark, tables_dir), S.AUDIT_NUMERIC_COLUMNS, 5, S.ZSCORE_THRESHOLD)
 
 
 def code_rules() -> dict:
@@ -93,7 +100,7 @@ def catalog_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def iqr_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values strictly outside the 1.5 IQR fences of their column, exact quartiles."""
-    return quality.iqr_outliers(current(spark, tables_dir), S.AUDIT_NUMERIC_COLUMNS, S.IQR_MULTIPLIER)
+    return quality.iqr_outliers(_audited(spark, tables_dir), S.AUDIT_NUMERIC_COLUMNS, S.IQR_MULTIPLIER)
 
 
 def treat_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,19 +124,19 @@ IMPUTE_NUMERIC = ["person_income", "person_emp_length", "loan_amnt", "loan_int_r
 
 def impute_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing numbers (NULL or NaN) filled with the column mean."""
-    df = current(spark, tables_dir).select("application_id", *IMPUTE_NUMERIC)
+    df = stage(current(spark, tables_dir).select("application_id", *IMPUTE_NUMERIC), "impute_input")
     return quality.impute_mean(df, IMPUTE_NUMERIC)
 
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing numbers (NULL or NaN) filled with the exact interpolated column median."""
-    df = current(spark, tables_dir).select("application_id", *IMPUTE_NUMERIC)
+    df = stage(current(spark, tables_dir).select("application_id", *IMPUTE_NUMERIC), "impute_input")
     return quality.impute_median(df, IMPUTE_NUMERIC)
 
 
 def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL categories filled with the most common raw value (ties: smallest)."""
-    df = current(spark, tables_dir).select("application_id", *S.CATEGORY_COLUMNS)
+    df = stage(current(spark, tables_dir).select("application_id", *S.CATEGORY_COLUMNS), "impute_input")
     return quality.impute_mode(df, S.CATEGORY_COLUMNS)
 
 

@@ -17,7 +17,7 @@ from creditlens.functions import month_start, nan_to_null, split_bucket
 from creditlens.operators import model as M
 from creditlens.operators.ranking import exact_auc
 from creditlens.plans.common import applications, current
-from creditlens.sources.tables import new_run_id, work_root
+from creditlens.sources.tables import new_run_id, stage, work_root
 
 
 def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +35,8 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _frame(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
-    return M.model_frame(current(spark, tables_dir), keep)
+    """Complete cases with features, label and split flag, written once for fitting and scoring."""
+    return stage(M.model_frame(current(spark, tables_dir), keep), "model_frame")
 
 
 def _fit(frame: DataFrame) -> LogisticRegressionModel:

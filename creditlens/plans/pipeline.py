@@ -22,7 +22,7 @@ from creditlens.plans.audit_jobs import code_rules
 from creditlens.plans.common import applications, current_of
 from creditlens.plans.ingest_jobs import ingest
 from creditlens.plans.star_jobs import orphan_keys, publish_star
-from creditlens.sources.tables import TableStore, new_run_id, read_table, work_root
+from creditlens.sources.tables import TableStore, new_run_id, read_table, stage, work_root
 
 RISK_DIMENSIONS = ["age_band", "income_band", "home_ownership", "intent", "grade", "prior_default"]
 
@@ -124,13 +124,13 @@ def quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     apps = applications(spark, tables_dir)
     publish_star(apps, store, run)
     store.write(star_audit(store, run), "star_audit", run)
-    return store.write(audit_table(current_of(apps)), "quality_audit", run)
+    return store.write(audit_table(stage(current_of(apps), "current_applications")), "quality_audit", run)
 
 
 def credit_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default rate per (dimension, segment) of current applications, published with pricing, correlation and model results."""
     store = TableStore(spark, work_root(spark, "risk_report"))
-    cur = current_of(applications(spark, tables_dir))
+    cur = stage(current_of(applications(spark, tables_dir)), "current_applications")
     return publish_risk_report(spark, cur, store, new_run_id())
 
 
@@ -162,18 +162,23 @@ def run_nightly(
         have = {r.table_name for r in latest.select("table_name").collect()}
         return set(STAGE_TABLES[stage]) <= have
 
-    for stage in STAGES:
-        if not done(stage):
-            if stage == "ingest":
+    def current_rows() -> DataFrame:
+        if store.path_of("current_applications", run_id) is None:
+            store.write(current_of(applications(spark, tables_dir)), "current_applications", run_id)
+        return store.read("current_applications", run_id)
+
+    for step in STAGES:
+        if not done(step):
+            if step == "ingest":
                 ingest(read_table(spark, tables_dir, "landing_lines"), store, run_id)
-            elif stage == "star_schema":
-                publish_star(applications(spark, tables_dir), store, run_id)
-            elif stage == "quality_audit":
+            elif step == "star_schema":
+                publish_star(applications(spark, tables_dir), store, run_id, cur=current_rows())
+            elif step == "quality_audit":
                 store.write(star_audit(store, run_id), "star_audit", run_id)
-                store.write(audit_table(current_of(applications(spark, tables_dir))), "quality_audit", run_id)
-            elif stage == "risk_report":
-                publish_risk_report(spark, current_of(applications(spark, tables_dir)), store, run_id)
-        if stage == stop_after:
+                store.write(audit_table(current_rows()), "quality_audit", run_id)
+            elif step == "risk_report":
+                publish_risk_report(spark, current_rows(), store, run_id)
+        if step == stop_after:
             break
     inventory = store.inventory(run_id)
     return inventory.filter(F.col("table_name").isin(INVENTORY_TABLES))

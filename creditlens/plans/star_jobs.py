@@ -15,7 +15,7 @@ from creditlens.operators import star
 from creditlens.operators.current import current_applications
 from creditlens.operators.profile import missing
 from creditlens.plans.common import applications, current
-from creditlens.sources.tables import TableStore, new_run_id, work_root
+from creditlens.sources.tables import TableStore, new_run_id, stage, work_root
 
 CUSTOMER_COLUMNS = [S.CUSTOMER_RENAMES.get(c, c) for c in S.CUSTOMER_ATTRS]
 
@@ -45,9 +45,13 @@ def orphan_keys(fact_df: DataFrame, dim_customer: DataFrame, dim_loan: DataFrame
     )
 
 
-def publish_star(apps: DataFrame, store: TableStore, run_id: str | None = None) -> dict:
-    """Write dim_customer, dim_loan, dim_date and fact_credit; fail if a fact key does not resolve."""
-    cur = current_applications(apps)
+def publish_star(apps: DataFrame, store: TableStore, run_id: str | None = None, cur: DataFrame | None = None) -> dict:
+    """Write dim_customer, dim_loan, dim_date and fact_credit; fail if a fact key does not resolve.
+
+    ``cur`` may pass already-written current applications; otherwise they are derived from ``apps``.
+    """
+    if cur is None:
+        cur = stage(current_applications(apps), "current_applications")
     written = {
         "dim_customer": store.write(customer_dimension(cur), "dim_customer", run_id),
         "dim_loan": store.write(loan_dimension(cur), "dim_loan", run_id),
@@ -90,7 +94,7 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def analysis_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current application's fact joined back to its customer and loan dimension rows."""
-    cur = current(spark, tables_dir)
+    cur = stage(current(spark, tables_dir), "current_applications")
     dc, dl = customer_dimension(cur), loan_dimension(cur)
     f = credit_fact(cur, dc, dl)
     loan_cols = ["loan_intent", "loan_grade", "loan_amnt", "loan_int_rate", "loan_percent_income"]
@@ -111,7 +115,7 @@ def complete_case_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts per column of dim_customer, dim_loan and fact_credit built from current applications."""
-    cur = current(spark, tables_dir)
+    cur = stage(current(spark, tables_dir), "current_applications")
     dc, dl = customer_dimension(cur), loan_dimension(cur)
     f = credit_fact(cur, dc, dl)
     parts = []

@@ -73,6 +73,20 @@ def work_root(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/creditlens/{job}"
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result once and read it back, cutting its lineage.
+
+    Used when a job consumes the same expensive intermediate (such as the
+    current applications) in several branches: each branch then scans the
+    written Parquet files instead of recomputing the shuffle that produced it.
+    The files go to a fresh folder under the shared checkpoint folder.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark, 'stage')}/{label}-{new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
