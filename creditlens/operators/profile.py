@@ -110,9 +110,14 @@ def duplicates(df: DataFrame, key: str, time_col: str, compare_cols: Sequence[st
 
     A column changed when its rows are not all equal (NULL equal to NULL, NaN
     equal to NaN): some but not all NULL, or differing minimum and maximum.
-    Versions compare whole rows with the same equality. Everything is one
-    aggregation on the key, combined map-side.
+    Versions compare whole rows with the same equality.
+
+    Repeated keys are found first from the key column alone (a shuffle of ids,
+    combined map-side); only their rows take part in the whole-row comparison,
+    and that aggregation reuses the join's partitioning on the key.
     """
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(key)
+    df = df.join(repeated, key, "left_semi")
     aggs = [
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("n_versions"),

@@ -40,9 +40,15 @@ def as_of_indicators(keys: DataFrame, indicators: DataFrame) -> DataFrame:
     return best.select("region_code", "application_date", "indicator_period", *FIGURES)
 
 
-def enrich(apps: DataFrame, indicators: DataFrame, region: Column) -> DataFrame:
-    """Apps with region_code (normalised) and indicator_period plus the three figures; none dropped."""
+def enrich(apps: DataFrame, indicators: DataFrame, region: Column, key_source: DataFrame | None = None) -> DataFrame:
+    """Apps with region_code (normalised) and indicator_period plus the three figures; none dropped.
+
+    ``key_source`` may supply the (region, date) pairs from a cheaper superset
+    of ``apps`` (such as the delivered table before picking current rows);
+    extra pairs only add unused lookup rows.
+    """
     a = apps.withColumn("region_code", region)
-    keys = a.select("region_code", "application_date").filter(F.col("region_code").isNotNull()).distinct()
+    src = a if key_source is None else key_source.withColumn("region_code", region)
+    keys = src.select("region_code", "application_date").filter(F.col("region_code").isNotNull()).distinct()
     lookup = as_of_indicators(keys, indicators)
     return a.join(F.broadcast(lookup), ["region_code", "application_date"], "left")

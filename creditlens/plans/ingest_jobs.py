@@ -11,10 +11,10 @@ from creditlens.sources.tables import TableStore, new_run_id, read_table, work_r
 def ingest(lines: DataFrame, store: TableStore, run_id: str | None = None) -> DataFrame:
     """Parse the lines, write the quarantine of rejected lines, replace the raw table; return it as written.
 
-    The parse is computed once and written from a written copy, so the two
-    outputs agree even if the input changes between writes.
+    Parsing is deterministic, so the quarantine and the raw table are each
+    written straight from the parse of the same input.
     """
-    parsed = store.write(landing.parse_landing(lines), "landing_parsed", run_id)
+    parsed = landing.parse_landing(lines)
     store.write(landing.rejected_rows(parsed), "landing_quarantine", run_id)
     return store.write(landing.accepted_rows(parsed), "raw_export", run_id)
 

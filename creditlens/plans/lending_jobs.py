@@ -102,7 +102,10 @@ def referential_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regional.enrich(
-        current(spark, tables_dir), read_table(spark, tables_dir, "regional_indicators"), clean_text("branch_region")
+        current(spark, tables_dir),
+        read_table(spark, tables_dir, "regional_indicators"),
+        clean_text("branch_region"),
+        key_source=applications(spark, tables_dir),
     )
 
 

@@ -180,8 +180,7 @@ def run_nightly(
                 publish_risk_report(spark, current_rows(), store, run_id)
         if step == stop_after:
             break
-    inventory = store.inventory(run_id)
-    return inventory.filter(F.col("table_name").isin(INVENTORY_TABLES))
+    return store.inventory(run_id, INVENTORY_TABLES)
 
 
 def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

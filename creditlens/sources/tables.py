@@ -138,9 +138,8 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         written = self.spark.read.parquet(path)
-        n_rows = written.count()
         entry = self.spark.createDataFrame(
-            [(name, version, path, run_id, n_rows, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
+            [(name, version, path, run_id, None, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
             MANIFEST_SCHEMA,
         )
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
@@ -169,12 +168,27 @@ class TableStore:
             raise KeyError(f"table {name!r} has no published version under {self.root}")
         return self.spark.read.parquet(path)
 
-    def inventory(self, run_id: str | None = None) -> DataFrame:
-        """table_name and n_rows of the newest version of each published table."""
+    def inventory(self, run_id: str | None = None, names=None) -> DataFrame:
+        """table_name and n_rows of the newest version of each published table (or of ``names``).
+
+        Row counts are taken from the written files when asked for, one
+        ``count(*)`` per table, which Parquet answers from its metadata.
+        """
         latest = self.latest(run_id)
-        if latest is None:
+        rows = [] if latest is None else latest.select("table_name", "path").collect()
+        parts = [
+            self.spark.read.parquet(r.path).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
+                F.lit(r.table_name).alias("table_name"), "n_rows"
+            )
+            for r in rows
+            if names is None or r.table_name in names
+        ]
+        if not parts:
             return self.spark.createDataFrame([], "table_name string, n_rows bigint")
-        return latest.select("table_name", F.col("n_rows").cast("bigint"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def write_epoch(self, df: DataFrame, name: str, epoch_id: int) -> None:
         """Publish the rows of one stream micro-batch as part of the log ``name``.
