@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.sources import landing
-from creditlens.sources.tables import TableStore, new_run_id, read_table, work_root
+from creditlens.sources.tables import TableStore, new_run_id, read_table, stage, work_root
 
 
 def ingest(lines: DataFrame, store: TableStore, run_id: str | None = None) -> DataFrame:
     """Parse the lines, write the quarantine of rejected lines, replace the raw table; return it as written.
 
-    Parsing is deterministic, so the quarantine and the raw table are each
-    written straight from the parse of the same input.
+    The parse is written once; the quarantine and the raw table are both
+    selected from that written copy, so the lines are parsed a single time.
     """
-    parsed = landing.parse_landing(lines)
+    parsed = stage(landing.parse_landing(lines), "landing_parsed")
     store.write(landing.rejected_rows(parsed), "landing_quarantine", run_id)
     return store.write(landing.accepted_rows(parsed), "raw_export", run_id)
 

@@ -6,7 +6,7 @@ WITH l AS (
   FROM landing_lines
 ), d AS (
   SELECT file_name, line_no, text,
-         list_transform(regexp_extract_all(',' || text, ',("[^"]*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || text, ',((?:"[^"]*"|[^,"]|")*)', 1),
                         lambda f: CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[-1] = '"' THEN f[2:-2] ELSE f END) AS f
   FROM l WHERE line_no > 1 AND text <> ''
 ), v AS (

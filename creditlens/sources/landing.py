@@ -7,7 +7,8 @@ first line is the header. Parsing stays in Spark SQL functions:
   mark from the header;
 * empty data lines are skipped;
 * fields split on commas outside double quotes, and enclosing quotes are
-  removed (the inner text is kept as it is);
+  removed (the inner text is kept as it is); a double quote without a
+  closing partner is an ordinary character;
 * a line is rejected when it does not have exactly twelve fields, or when a
   non-empty numeric field is not a valid number of its column's type: INT is
   an optional minus and ASCII digits within range; DOUBLE is a finite decimal
@@ -28,9 +29,10 @@ from pyspark.sql import types as T
 
 from creditlens import schema as S
 
-# Commas followed by an even number of double quotes up to the end of the line
-# lie outside quoted text.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its leading comma: quoted chunks ("..."), characters other
+# than comma and quote, or a lone quote. Matching ',' + line with it yields the
+# fields in one linear scan.
+FIELD_PATTERN = r',((?:"[^"]*"|[^,"]|")*)'
 INT_PATTERN = r"^-?[0-9]+$"
 DOUBLE_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 BYTE_ORDER_MARK = "\ufeff"
@@ -40,7 +42,7 @@ ACCEPTED_COLUMNS = ["file_name", "line_no", *S.RAW_COLUMNS]
 
 def split_fields(text: Column) -> Column:
     """CSV fields of a line, with enclosing double quotes removed."""
-    raw = F.split(text, FIELD_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
 
 
@@ -51,50 +53,78 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", "line", text.alias("text"))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Give the CPU-heavy parse at least one task per core.
+
+    Large inputs already arrive in many splits and are left as they are; only
+    an input with fewer splits than the cluster's default parallelism (a few
+    small files) is spread round-robin.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def _typed(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, is_valid) of one field; empty text is a valid NULL."""
-    empty = value.isNull() | (value == F.lit(""))
+    """(typed value, is_valid) of one field string; an empty field is a valid NULL."""
+    present = value.isNotNull() & (value != F.lit(""))
     if isinstance(dtype, T.IntegerType):
-        cast = F.when(value.rlike(INT_PATTERN), value.try_cast("int"))
-        return F.when(~empty, cast), empty | cast.isNotNull()
+        cast = F.when(present & value.rlike(INT_PATTERN), value.try_cast("int"))
+        return cast, ~present | cast.isNotNull()
     if isinstance(dtype, T.DoubleType):
-        cast = F.when(value.rlike(DOUBLE_PATTERN), value.try_cast("double"))
-        finite = cast.isNotNull() & ~F.isnan(cast) & (F.abs(cast) != F.lit(float("inf")))
-        return F.when(~empty, cast), empty | finite
-    return F.when(~empty, value), F.lit(True)
+        cast = F.when(present & value.rlike(DOUBLE_PATTERN), value.try_cast("double"))
+        return cast, ~present | (cast.isNotNull() & ~F.isnan(cast) & (F.abs(cast) != F.lit(float("inf"))))
+    return F.when(present, value), F.lit(True)
 
 
 def parse_landing(lines: DataFrame) -> DataFrame:
-    """Every non-empty data line with its parsed columns, ``accepted`` flag and ``reject_reason``."""
-    cleaned = clean_lines(lines)
+    """Every non-empty data line with its parsed columns, ``accepted`` flag and ``reject_reason``.
+
+    The parse runs as a few narrow projections (fields, field strings, typed
+    values with validity flags, verdict) so every expression stays small and
+    inside generated code.
+    """
+    cleaned = clean_lines(spread(lines))
     headers = cleaned.filter(F.col("line_no") == 1).select("file_name", split_fields(F.col("text")).alias("header"))
     standard = F.array(*[F.lit(c) for c in S.RAW_COLUMNS])
     custom = headers.filter(~(F.col("header") == standard))
     data = cleaned.filter((F.col("line_no") > 1) & (F.col("text") != ""))
-    data = data.join(custom, "file_name", "left").withColumn("fields", split_fields(F.col("text")))
-    n_fields = F.size("fields")
-    exprs, valid = [], []
+    data = data.join(custom, "file_name", "left").select(
+        "file_name", "line_no", "line", "header", split_fields(F.col("text")).alias("fields")
+    )
+    strings = data.select(
+        "file_name",
+        "line_no",
+        "line",
+        F.size("fields").alias("_n_fields"),
+        *[
+            F.when(F.col("header").isNull(), F.get(F.col("fields"), i))
+            .otherwise(F.get(F.col("fields"), F.array_position(F.col("header"), F.lit(c)).cast("int") - 1))
+            .alias(f"_v{i}")
+            for i, c in enumerate(S.RAW_COLUMNS)
+        ],
+    )
+    typed_cols, flags = [], []
     for i, c in enumerate(S.RAW_COLUMNS):
-        pos = F.when(F.col("header").isNull(), F.lit(i + 1)).otherwise(F.array_position(F.col("header"), F.lit(c)))
-        raw = F.when((pos > 0) & (pos <= n_fields), F.element_at(F.col("fields"), pos.cast("int")))
-        typed, ok = _typed(raw, S.RAW_TYPES[c])
-        exprs.append(typed.cast(S.RAW_TYPES[c]).alias(c))
-        valid.append(ok)
+        value, ok = _typed(F.col(f"_v{i}"), S.RAW_TYPES[c])
+        typed_cols.append(value.cast(S.RAW_TYPES[c]).alias(c))
+        flags.append(ok.alias(f"_ok{i}"))
+    typed = strings.select("file_name", F.col("line_no").cast("int").alias("line_no"), "line", "_n_fields", *typed_cols, *flags)
     all_valid = F.lit(True)
-    for ok in valid:
-        all_valid = all_valid & ok
-    right_count = n_fields == F.lit(len(S.RAW_COLUMNS))
-    reason = F.when(~right_count, F.concat(F.lit("field count "), n_fields.cast("string"))).when(
+    for i in range(len(S.RAW_COLUMNS)):
+        all_valid = all_valid & F.col(f"_ok{i}")
+    right_count = F.col("_n_fields") == F.lit(len(S.RAW_COLUMNS))
+    reason = F.when(~right_count, F.concat(F.lit("field count "), F.col("_n_fields").cast("string"))).when(
         ~all_valid, F.lit("invalid number")
     )
-    return data.select(
+    return typed.select(
         "file_name",
-        F.col("line_no").cast("int"),
+        "line_no",
         "line",
-        *exprs,
+        *S.RAW_COLUMNS,
         reason.alias("reject_reason"),
-        reason.isNull().alias("accepted"),
-    )
+    ).withColumn("accepted", F.col("reject_reason").isNull())
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
