@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from creditlens.plans import analysis_jobs as ana
+from creditlens.plans import building_blocks as blk
 from creditlens.plans import audit_jobs as aud
 from creditlens.plans import ingest_jobs as ing
 from creditlens.plans import lending_jobs as lend
@@ -94,4 +95,18 @@ JOBS = {
     "stream_status_monitor": strm.stream_status_monitor,
     "stream_landing_ingest": strm.stream_landing_ingest,
     "stream_application_scoring": strm.stream_application_scoring,
+    "table_scan": blk.table_scan,
+    "table_overwrite": blk.table_overwrite,
+    "conform_columns": blk.conform_columns,
+    "default_flag": blk.default_flag,
+    "age_band": blk.age_band,
+    "income_band": blk.income_band,
+    "surrogate_key": blk.surrogate_key,
+    "customer_key_map": blk.customer_key_map,
+    "loan_key_map": blk.loan_key_map,
+    "preview": blk.preview,
+    "encode_prior_default": blk.encode_prior_default,
+    "one_hot_home_ownership": blk.one_hot_home_ownership,
+    "one_hot_intent": blk.one_hot_intent,
+    "encode_grade": blk.encode_grade,
 }
