@@ -20,26 +20,21 @@ def decision_summary(decisions: DataFrame) -> DataFrame:
     The final decision is the latest APPROVED or DECLINED row by decided_at;
     DECLINED wins a tie at the same instant. Decision text is trimmed and
     upper-cased first; NULL when the application has no final decision.
+
+    One grouped aggregation: the maximum of (decided_at, is_declined, decision)
+    over final rows picks the decision, so repeated rows of one application are
+    combined inside each task before the shuffle.
     """
     d = clean_text("decision")
     is_final = d.isin("APPROVED", "DECLINED")
-    rows = decisions.select(
-        "application_id",
-        d.alias("_d"),
-        is_final.alias("_final"),
-        F.col("decided_at"),
-    )
-    order = Window.partitionBy("application_id").orderBy(
-        F.col("_final").desc(), F.col("decided_at").desc(), (F.col("_d") == "DECLINED").desc()
+    ranked = F.struct(
+        F.col("decided_at").alias("at"), (d == F.lit("DECLINED")).alias("declined"), d.alias("decision")
     )
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = rows.select(
-        "application_id",
-        F.row_number().over(order).alias("_r"),
-        F.max(F.coalesce(F.col("_d") == "REFERRED", F.lit(False))).over(whole).alias("referred"),
-        F.when(F.col("_final"), F.col("_d")).alias("final_decision"),
+    summary = decisions.groupBy("application_id").agg(
+        F.max(F.coalesce(d == F.lit("REFERRED"), F.lit(False))).alias("referred"),
+        F.max(F.when(is_final, ranked)).alias("_final"),
     )
-    return ranked.filter(F.col("_r") == 1).drop("_r")
+    return summary.select("application_id", "referred", F.col("_final.decision").alias("final_decision"))
 
 
 def approval_funnel(apps: DataFrame, summary: DataFrame, grade: Column) -> DataFrame:

@@ -15,8 +15,10 @@ def ingest(lines: DataFrame, store: TableStore, run_id: str | None = None) -> Da
     selected from that written copy, so the lines are parsed a single time.
     """
     parsed = stage(landing.parse_landing(lines), "landing_parsed")
-    store.write(landing.rejected_rows(parsed), "landing_quarantine", run_id)
-    return store.write(landing.accepted_rows(parsed), "raw_export", run_id)
+    quarantine = store.write_pending(landing.rejected_rows(parsed), "landing_quarantine")
+    raw = store.write_pending(landing.accepted_rows(parsed), "raw_export")
+    store.publish([quarantine, raw], run_id)
+    return raw.table
 
 
 def ingest_landing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

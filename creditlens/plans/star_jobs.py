@@ -46,24 +46,30 @@ def orphan_keys(fact_df: DataFrame, dim_customer: DataFrame, dim_loan: DataFrame
 
 
 def publish_star(apps: DataFrame, store: TableStore, run_id: str | None = None, cur: DataFrame | None = None) -> dict:
-    """Write dim_customer, dim_loan, dim_date and fact_credit; fail if a fact key does not resolve.
+    """Write dim_customer, dim_loan, dim_date and fact_credit and publish them together.
+
+    The four tables become visible at once, and only after every fact key has
+    been found in its dimension; otherwise the run fails and publishes nothing.
 
     ``cur`` may pass already-written current applications; otherwise they are derived from ``apps``.
     """
     if cur is None:
         cur = stage(current_applications(apps), "current_applications")
-    written = {
-        "dim_customer": store.write(customer_dimension(cur), "dim_customer", run_id),
-        "dim_loan": store.write(loan_dimension(cur), "dim_loan", run_id),
-        "dim_date": store.write(star.date_dimension(apps, "application_date"), "dim_date", run_id),
+    pending = {
+        "dim_customer": store.write_pending(customer_dimension(cur), "dim_customer"),
+        "dim_loan": store.write_pending(loan_dimension(cur), "dim_loan"),
+        "dim_date": store.write_pending(star.date_dimension(apps, "application_date"), "dim_date"),
     }
-    written["fact_credit"] = store.write(
-        credit_fact(cur, written["dim_customer"], written["dim_loan"]), "fact_credit", run_id
+    written = {name: p.table for name, p in pending.items()}
+    pending["fact_credit"] = store.write_pending(
+        credit_fact(cur, written["dim_customer"], written["dim_loan"]), "fact_credit"
     )
+    written["fact_credit"] = pending["fact_credit"].table
     bad = orphan_keys(written["fact_credit"], written["dim_customer"], written["dim_loan"]).filter("orphans > 0")
     problems = bad.collect()
     if problems:
         raise RuntimeError(f"fact keys without a dimension row: {problems}")
+    store.publish(list(pending.values()), run_id)
     return written
 
 

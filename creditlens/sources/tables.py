@@ -104,6 +104,13 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+class PendingTable:
+    """A table version that has been written but is not yet named in the manifest."""
+
+    def __init__(self, name: str, version: str, path: str, table: DataFrame):
+        self.name, self.version, self.path, self.table = name, version, path, table
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder, published through a manifest."""
 
@@ -131,19 +138,27 @@ class TableStore:
 
         A failed write raises and publishes nothing.
         """
+        pending = self.write_pending(df, name, partition_by)
+        self.publish([pending], run_id)
+        return pending.table
+
+    def write_pending(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> "PendingTable":
+        """Write a new version of ``name`` without publishing it yet (see :meth:`publish`)."""
         version = new_run_id()
         path = f"{self.root}/{name}/v={version}"
         writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        written = self.spark.read.parquet(path)
-        entry = self.spark.createDataFrame(
-            [(name, version, path, run_id, None, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-            MANIFEST_SCHEMA,
+        return PendingTable(name, version, path, self.spark.read.parquet(path))
+
+    def publish(self, pending: list["PendingTable"], run_id: str | None = None) -> None:
+        """Make written versions visible together: one manifest append names them all."""
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        entries = self.spark.createDataFrame(
+            [(p.name, p.version, p.path, run_id, None, now) for p in pending], MANIFEST_SCHEMA
         )
-        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
-        return written
+        entries.coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def latest(self, run_id: str | None = None) -> DataFrame | None:
         """Manifest rows of the newest version of every table (of one run, if given)."""
