@@ -13,6 +13,10 @@ input would run in a single task. Instead:
 Every task handles one bucket of distinct values; the only broadcast is the
 bucket-offset table, whose size is bounded by the bucket count times the
 number of parts.
+
+Range bounds are sampled, and a sample can differ between two executions of
+the same shuffle, so the bucketed counts are written once and both the
+within-bucket sums and the bucket totals read that single copy.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlens.sources.tables import stage
+
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -42,8 +48,11 @@ def prefix_sums(
     """
     part_cols = list(part_cols)
     n = _buckets(counts, buckets)
-    ranged = counts.repartitionByRange(n, *[F.col(c) for c in part_cols], F.col(order_col)).withColumn(
-        "_bucket", F.spark_partition_id()
+    ranged = stage(
+        counts.repartitionByRange(n, *[F.col(c) for c in part_cols], F.col(order_col)).withColumn(
+            "_bucket", F.spark_partition_id()
+        ),
+        "range_buckets",
     )
     within = Window.partitionBy("_bucket", *part_cols).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1
@@ -83,7 +92,7 @@ def exact_quantiles(
     counts = v.groupBy(part_col, value_col).agg(F.count(F.lit(1)).alias("cnt"))
     ranked = prefix_sums(counts, [part_col], value_col, ["cnt"], buckets)
     # Each distinct value covers ranks cnt_before + 1 .. cnt_before + cnt.
-    sizes = counts.groupBy(part_col).agg(F.sum("cnt").alias("n"))
+    sizes = ranked.groupBy(part_col).agg(F.sum("cnt").alias("n"))
     qs = F.array(*[F.lit(float(q)) for q in probabilities])
     targets = sizes.select(part_col, "n", F.explode(qs).alias("q")).select(
         part_col,
