@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditlens.functions import flag
 from creditlens.operators.current import current_applications
@@ -21,7 +20,3 @@ def current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_of(df: DataFrame) -> DataFrame:
     return current_applications(df).withColumn("default_flag", flag("loan_status", 1))
-
-
-def income_for_bands(col: str = "person_income"):
-    return F.nanvl(F.col(col), F.lit(None).cast("double"))
