@@ -63,17 +63,21 @@ def months_between_months(start: Column, end: Column) -> Column:
 def vintage_curve(apps: DataFrame, updates: DataFrame, vintage: Column) -> DataFrame:
     """Cumulative default share of each vintage by months on book.
 
-    Per application only its first defaulting month and its last reported month
-    are kept (one grouped aggregate), so the curve is built from per-vintage
-    counts, never from pairs of reports.
+    Reports are first reduced to one row per application (its last reported
+    period and its first defaulting period), combined map-side, so repeated or
+    copied reports never reach the join; months on book grow with the period,
+    so taking the extremes before the join gives the same curve. The curve is
+    then built from per-vintage counts, never from pairs of reports.
     """
-    a = apps.select("application_id", "application_date", vintage.alias("vintage"))
-    r = updates.select("application_id", "period", "loan_status").join(
-        a.select("application_id", "application_date", "vintage"), "application_id", "inner"
+    per_report = updates.groupBy("application_id").agg(
+        F.max("period").alias("_last_period"),
+        F.min(F.when(F.col("loan_status") == 1, F.col("period"))).alias("_first_default_period"),
     )
-    mob = months_between_months(F.col("application_date"), F.col("period"))
-    per_app = r.groupBy("vintage", "application_id").agg(
-        F.max(mob).alias("last_m"), F.min(F.when(F.col("loan_status") == 1, mob)).alias("first_default_m")
+    a = apps.select("application_id", "application_date", vintage.alias("vintage"))
+    per_app = a.join(per_report, "application_id", "inner").select(
+        "vintage",
+        months_between_months(F.col("application_date"), F.col("_last_period")).alias("last_m"),
+        months_between_months(F.col("application_date"), F.col("_first_default_period")).alias("first_default_m"),
     )
     per_vintage = per_app.groupBy("vintage").agg(F.max("last_m").alias("max_m"))
     firsts = (

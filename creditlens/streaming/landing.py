@@ -1,7 +1,8 @@
 """Continuous ingest of landing CSV files with the batch parser and quarantine.
 
 Files arrive whole, so each micro-batch holds complete files and is parsed
-exactly as the batch ingest parses them. Accepted rows and rejected lines are
+exactly as the batch ingest parses them. A line is identified by its file
+name and line number, so a file delivered again counts once. Accepted rows and rejected lines are
 published per micro-batch id; on restart the file source's checkpoint resumes
 after the last committed batch, and a replayed batch replaces its own output.
 """
@@ -33,4 +34,9 @@ def run(lines: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
             parsed.unpersist()
 
     run_until_caught_up(lines, checkpoint, "append", handle, "landing_ingest")
-    return store.read_log(ACCEPTED, ACCEPTED_SCHEMA)
+    return accepted_lines(store)
+
+
+def accepted_lines(store: TableStore) -> DataFrame:
+    """Accepted rows of every processed micro-batch; a line delivered again in another file copy counts once."""
+    return store.read_log(ACCEPTED, ACCEPTED_SCHEMA).dropDuplicates(["file_name", "line_no"])

@@ -58,3 +58,20 @@ def test_restart_status_monitor(spark, small_dir):
     shutil.copy(src, os.path.join(landing_dir, "status_updates_redelivered.parquet"))
     again = sorted(tuple(r) for r in status.run(table_stream(spark, landing_dir, "status_updates"), store, checkpoint).collect())
     assert again == first
+
+
+def test_landing_stream_equals_batch_ingest_across_restart(spark, small_dir):
+    from creditlens.sources import landing as batch_landing
+    from creditlens.streaming import landing
+
+    landing_dir, src = _copy_in_two(small_dir, "landing_lines")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    checkpoint = tempfile.mkdtemp(prefix="ck-")
+    landing.run(table_stream(spark, landing_dir, "landing_lines", max_files=1), store, checkpoint)
+    shutil.copy(src, os.path.join(landing_dir, "landing_lines_redelivered.parquet"))
+    streamed = landing.run(table_stream(spark, landing_dir, "landing_lines", max_files=1), store, checkpoint)
+    lines = spark.read.parquet(os.path.join(small_dir, "landing_lines.parquet"))
+    batch = batch_landing.accepted_rows(batch_landing.parse_landing(lines))
+    got = sorted(map(repr, (tuple(r) for r in streamed.collect())))
+    want = sorted(map(repr, (tuple(r) for r in batch.select(*streamed.columns).collect())))
+    assert got == want
