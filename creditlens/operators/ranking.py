@@ -48,19 +48,19 @@ def prefix_sums(
     """
     part_cols = list(part_cols)
     n = _buckets(counts, buckets)
-    ranged = stage(
+    bucketed = stage(
         counts.repartitionByRange(n, *[F.col(c) for c in part_cols], F.col(order_col)).withColumn(
             "_bucket", F.spark_partition_id()
         ),
         "range_buckets",
     )
-    within = Window.partitionBy("_bucket", *part_cols).orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, -1
+    within = Window.partitionBy("_bucket", *part_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = bucketed.select(
+        "*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"_{c}_in") for c in sum_cols]
     )
-    for c in sum_cols:
-        ranged = ranged.withColumn(f"_{c}_in", F.coalesce(F.sum(c).over(within), F.lit(0)))
-    totals = ranged.groupBy("_bucket", *part_cols).agg(*[F.sum(c).alias(f"_{c}_tot") for c in sum_cols])
-    earlier = Window.partitionBy(*part_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1) if part_cols else Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = bucketed.groupBy("_bucket", *part_cols).agg(*[F.sum(c).alias(f"_{c}_tot") for c in sum_cols])
+    by_part = Window.partitionBy(*part_cols) if part_cols else Window.partitionBy(F.lit(1))
+    earlier = by_part.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_bucket",
         *part_cols,
