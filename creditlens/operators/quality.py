@@ -26,9 +26,12 @@ def numeric_long(df: DataFrame, cols: Sequence[str], key: str = "application_id"
 
 
 def column_moments(long_df: DataFrame) -> DataFrame:
-    """Per column_name: n non-NULL values, mean and sample standard deviation."""
+    """Per column_name: rows, n non-NULL values, mean and sample standard deviation."""
     return long_df.groupBy("column_name").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("value").alias("n"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("sd"),
     )
 
 
@@ -53,11 +56,10 @@ def zscore_summary(df: DataFrame, cols: Sequence[str], threshold: float = 3.0, k
     """Per column: mean, sd, mean -/+ threshold * sd, outlier count and percentage of all rows."""
     long_df = numeric_long(df, cols, key)
     stats = column_moments(long_df)
-    rows = long_df.groupBy("column_name").agg(F.count(F.lit(1)).alias("_rows"))
     scored = long_df.filter(F.col("value").isNotNull()).join(F.broadcast(stats), "column_name")
     z = F.try_divide(F.col("value") - F.col("mean"), F.when(F.col("sd") != 0, F.col("sd")))
     counts = scored.groupBy("column_name").agg(F.count_if(F.abs(z) > F.lit(threshold)).alias("n_outliers"))
-    out = rows.join(stats, "column_name", "left").join(counts, "column_name", "left")
+    out = stats.join(counts, "column_name", "left")
     return out.select(
         "column_name",
         "mean",
@@ -65,7 +67,7 @@ def zscore_summary(df: DataFrame, cols: Sequence[str], threshold: float = 3.0, k
         (F.col("mean") - F.lit(threshold) * F.col("sd")).alias("lower"),
         (F.col("mean") + F.lit(threshold) * F.col("sd")).alias("upper"),
         F.coalesce(F.col("n_outliers"), F.lit(0)).cast("bigint").alias("n_outliers"),
-        (F.coalesce(F.col("n_outliers"), F.lit(0)) * F.lit(100.0) / F.col("_rows")).alias("pct"),
+        (F.coalesce(F.col("n_outliers"), F.lit(0)) * F.lit(100.0) / F.col("n_rows")).alias("pct"),
     )
 
 
