@@ -71,8 +71,11 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def missing(df: DataFrame, cols: Sequence[str] | None = None, nan: bool = True) -> DataFrame:
-    """Per column: n_missing (NULL, or also NaN in floating columns when ``nan``) and pct of all rows."""
+def missing(df: DataFrame, cols: Sequence[str] | None = None, nan: bool = True, with_rows: bool = False) -> DataFrame:
+    """Per column: n_missing (NULL, or also NaN in floating columns when ``nan``) and pct of all rows.
+
+    ``with_rows`` adds n_rows, the row count, from the same aggregation.
+    """
     types = _types(df)
     cols = list(cols or df.columns)
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -85,11 +88,13 @@ def missing(df: DataFrame, cols: Sequence[str] | None = None, nan: bool = True)
                 F.lit(c).alias("column_name"),
                 F.col(f"m{i}").cast("bigint").alias("n_missing"),
                 F.try_divide(F.col(f"m{i}") * F.lit(100.0), F.col("_rows")).alias("pct"),
+                F.col("_rows").cast("bigint").alias("n_rows"),
             )
             for i, c in enumerate(cols)
         ]
     )
-    return df.agg(*aggs).select(F.inline(rows))
+    out = df.agg(*aggs).select(F.inline(rows))
+    return out if with_rows else out.drop("n_rows")
 
 
 def long_format(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (), value_type: str = "string") -> DataFrame:

@@ -52,8 +52,13 @@ def zscore_outliers(df: DataFrame, cols: Sequence[str], threshold: float = 3.0,
     return zscores(df, cols, key).filter(F.abs("z") > F.lit(threshold))
 
 
-def zscore_summary(df: DataFrame, cols: Sequence[str], threshold: float = 3.0, key: str = "application_id") -> DataFrame:
-    """Per column: mean, sd, mean -/+ threshold * sd, outlier count and percentage of all rows."""
+def zscore_summary(
+    df: DataFrame, cols: Sequence[str], threshold: float = 3.0, key: str = "application_id", with_rows: bool = False
+) -> DataFrame:
+    """Per column: mean, sd, mean -/+ threshold * sd, outlier count and percentage of all rows.
+
+    ``with_rows`` adds n_rows, the number of rows the percentage is taken of.
+    """
     long_df = numeric_long(df, cols, key)
     stats = column_moments(long_df)
     scored = long_df.filter(F.col("value").isNotNull()).join(F.broadcast(stats), "column_name")
@@ -61,6 +66,7 @@ def zscore_summary(df: DataFrame, cols: Sequence[str], threshold: float = 3.0, k
     counts = scored.groupBy("column_name").agg(F.count_if(F.abs(z) > F.lit(threshold)).alias("n_outliers"))
     out = stats.join(counts, "column_name", "left")
     return out.select(
+        *(["n_rows"] if with_rows else []),
         "column_name",
         "mean",
         "sd",
@@ -191,8 +197,12 @@ def normalize_category(c: str | Column, allowed: Sequence[str]) -> Column:
 
 
 def fill_with(df: DataFrame, fills: DataFrame, cols: Sequence[str], missing_nan: bool = True) -> DataFrame:
-    """Replace missing values (NULL, and NaN for doubles when ``missing_nan``) by the one-row ``fills``."""
-    joined = df.crossJoin(F.broadcast(fills.select(*[F.col(c).alias(f"_fill_{c}") for c in cols])))
+    """Replace missing values (NULL, and NaN for doubles when ``missing_nan``) by the one-row ``fills``.
+
+    ``fills`` is a global aggregate (exactly one row), broadcast to every task.
+    """
+    one_row = fills.select(F.lit(0).alias("_fill_key"), *[F.col(c).alias(f"_fill_{c}") for c in cols])
+    joined = df.withColumn("_fill_key", F.lit(0)).join(F.broadcast(one_row), "_fill_key").drop("_fill_key")
     out = []
     for c in df.columns:
         if c in cols:

@@ -30,18 +30,23 @@ RISK_DIMENSIONS = ["age_band", "income_band", "home_ownership", "intent", "grade
 def audit_table(cur: DataFrame) -> DataFrame:
     """21 rows (check, subject, n_checked, n_flagged): missing values, z-score outliers, range rules."""
     raw = cur.select(*S.RAW_COLUMNS)
-    n = cur.agg(F.count(F.lit(1)).cast("bigint").alias("n_checked"))
-    missing = profile.missing(raw, S.RAW_COLUMNS, nan=True).select(
-        F.lit("missing").alias("check"), F.col("column_name").alias("subject"), F.col("n_missing").alias("n_flagged")
+    missing = profile.missing(raw, S.RAW_COLUMNS, nan=True, with_rows=True).select(
+        F.lit("missing").alias("check"),
+        F.col("column_name").alias("subject"),
+        F.col("n_rows").alias("n_checked"),
+        F.col("n_missing").alias("n_flagged"),
     )
-    z = quality.zscore_summary(cur, S.AUDIT_NUMERIC_COLUMNS, S.ZSCORE_THRESHOLD).select(
-        F.lit("zscore").alias("check"), F.col("column_name").alias("subject"), F.col("n_outliers").alias("n_flagged")
+    z = quality.zscore_summary(cur, S.AUDIT_NUMERIC_COLUMNS, S.ZSCORE_THRESHOLD, with_rows=True).select(
+        F.lit("zscore").alias("check"),
+        F.col("column_name").alias("subject"),
+        F.col("n_rows").alias("n_checked"),
+        F.col("n_outliers").alias("n_flagged"),
     )
     rules = quality.rule_counts(cur, code_rules()).select(
-        F.lit("rule").alias("check"), F.col("rule").alias("subject"), F.col("violations").alias("n_flagged")
+        F.lit("rule").alias("check"), F.col("rule").alias("subject"), "n_checked", F.col("violations").alias("n_flagged")
     )
     flagged = missing.unionByName(z).unionByName(rules)
-    return flagged.crossJoin(n).select("check", "subject", "n_checked", F.col("n_flagged").cast("bigint"))
+    return flagged.select("check", "subject", F.col("n_checked").cast("bigint"), F.col("n_flagged").cast("bigint"))
 
 
 def star_audit(store: TableStore, run_id: str | None = None) -> DataFrame:

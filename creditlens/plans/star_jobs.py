@@ -126,10 +126,9 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = credit_fact(cur, dc, dl)
     parts = []
     for name, df in (("dim_customer", dc), ("dim_loan", dl), ("fact_credit", f)):
-        m = missing(df, nan=False)
-        rows = df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+        m = missing(df, nan=False, with_rows=True)
         parts.append(
-            m.crossJoin(rows).select(
+            m.select(
                 F.lit(name).alias("table_name"),
                 "column_name",
                 "n_rows",
