@@ -109,4 +109,6 @@ JOBS = {
     "one_hot_home_ownership": blk.one_hot_home_ownership,
     "one_hot_intent": blk.one_hot_intent,
     "encode_grade": blk.encode_grade,
+    "default_rate_by_region": seg.default_rate_by_region,
+    "interest_by_grade": seg.interest_by_grade,
 }

@@ -129,3 +129,16 @@ def interest_by_income_band(spark: SparkSession, tables_dir: str) -> DataFrame:
         "_rate",
     )
     return out.orderBy(F.col("band_order").asc_nulls_last())
+
+
+def default_rate_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default rate per branch region, codes trimmed and upper-cased; NULL its own group."""
+    out = event_rate(current(spark, tables_dir), {"region_code": clean_text("branch_region")})
+    return out.orderBy(F.col("default_rate").desc(), F.col("region_code").asc_nulls_last())
+
+
+def interest_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interest-rate count, mean and sample standard deviation per loan grade (trimmed, upper-cased)."""
+    df = current(spark, tables_dir).withColumn("_rate", nan_to_null("loan_int_rate"))
+    out = group_stats(df, {"loan_grade": clean_text("loan_grade")}, "_rate")
+    return out.orderBy(F.col("loan_grade").asc_nulls_last())
