@@ -6,6 +6,8 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from creditlens.operators.current import current_applications
@@ -75,3 +77,34 @@ def test_landing_stream_equals_batch_ingest_across_restart(spark, small_dir):
     got = sorted(map(repr, (tuple(r) for r in streamed.collect())))
     want = sorted(map(repr, (tuple(r) for r in batch.select(*streamed.columns).collect())))
     assert got == want
+
+
+def test_newer_version_replaces_score(spark, small_dir):
+    from creditlens.streaming import scoring
+
+    landing_dir, src = _copy_in_two(small_dir, "loan_applications")
+    apps = spark.read.parquet(src)
+    cur = current_applications(apps)
+    model = scoring.train(cur)
+    model_path = os.path.join(tempfile.mkdtemp(prefix="model-"), "m")
+    model.write().save(model_path)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    checkpoint = tempfile.mkdtemp(prefix="ck-")
+    scoring.run(table_stream(spark, landing_dir, "loan_applications"), model_path, store, checkpoint)
+    # A later correction of ten applications (made up for the test): a much larger amount, received a year later.
+    corrected = (
+        cur.orderBy("application_id")
+        .limit(10)
+        .withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 365 DAYS"))
+        .withColumn("loan_amnt", F.col("loan_amnt") * 4)
+        .withColumn("loan_percent_income", F.lit(0.9))
+    )
+    written = os.path.join(tempfile.mkdtemp(prefix="corrections-"), "out")
+    corrected.coalesce(1).write.parquet(written)
+    part = [f for f in os.listdir(written) if f.endswith(".parquet")][0]
+    shutil.copy(os.path.join(written, part), os.path.join(landing_dir, "loan_applications_corrections.parquet"))
+    final = scoring.run(table_stream(spark, landing_dir, "loan_applications"), model_path, store, checkpoint)
+    assert final.count() == final.select("application_id").distinct().count() == cur.count()
+    expected = {r.application_id: r.default_probability for r in scoring.probabilities(model, corrected).collect()}
+    got = {r.application_id: r.default_probability for r in final.filter(F.col("application_id").isin(list(expected))).collect()}
+    assert got == pytest.approx(expected)
