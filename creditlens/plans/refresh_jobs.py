@@ -69,13 +69,14 @@ def upsert_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     equals merging them day by day; the result is published and returned.
     """
     apps = applications(spark, tables_dir)
-    initial_mark = F.lit(INITIAL_BEFORE).cast("date")
+    # Comparing the stored timestamp with a literal of its own type lets Parquet skip row groups.
+    initial_mark = F.lit(INITIAL_BEFORE).cast("date").cast(apps.schema["received_at"].dataType)
     store = TableStore(spark, work_root(spark, "current_applications"))
     run = new_run_id()
     initial = store.write(
-        current_applications(apps.filter(F.to_date("received_at") < initial_mark)), "current_applications", run
+        current_applications(apps.filter(F.col("received_at") < initial_mark)), "current_applications", run
     )
-    later = apps.filter(F.to_date("received_at") >= initial_mark)
+    later = apps.filter(F.col("received_at") >= initial_mark)
     return store.write(inc.upsert_latest(initial, later, "application_id", ORDER), "current_applications", run)
 
 
