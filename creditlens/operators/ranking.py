@@ -29,12 +29,6 @@ from pyspark.sql import functions as F
 from creditlens.sources.tables import stage
 
 
-def _buckets(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
 def prefix_sums(
     counts: DataFrame,
     part_cols: Sequence[str],
@@ -44,16 +38,17 @@ def prefix_sums(
 ) -> DataFrame:
     """Add ``<c>_before``: the sum of ``c`` over rows of the same part with a smaller ``order_col``.
 
-    ``counts`` must hold at most one row per (part, order value).
+    ``counts`` must hold at most one row per (part, order value). ``buckets``
+    fixes the number of range buckets; by default the session's shuffle
+    partition count is used, adjusted by adaptive execution.
     """
     part_cols = list(part_cols)
-    n = _buckets(counts, buckets)
-    bucketed = stage(
-        counts.repartitionByRange(n, *[F.col(c) for c in part_cols], F.col(order_col)).withColumn(
-            "_bucket", F.spark_partition_id()
-        ),
-        "range_buckets",
-    )
+    order = [*[F.col(c) for c in part_cols], F.col(order_col)]
+    # Without an explicit count, adaptive execution may merge neighbouring range
+    # partitions; a merged partition is still one contiguous range, so the
+    # partition index stays a valid, ordered bucket number.
+    ranged = counts.repartitionByRange(buckets, *order) if buckets else counts.repartitionByRange(*order)
+    bucketed = stage(ranged.withColumn("_bucket", F.spark_partition_id()), "range_buckets")
     within = Window.partitionBy("_bucket", *part_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     ranged = bucketed.select(
         "*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"_{c}_in") for c in sum_cols]
