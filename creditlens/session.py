@@ -6,6 +6,10 @@ splits skewed partitions of a hot join key, and coalesces small shuffle
 partitions. The shuffle partition count is an upper bound that adaptive
 execution shrinks, so it is sized for the largest shuffle (about 128 MB per
 partition of shuffled data).
+
+Streaming state (de-duplicated ids, deciding reports) must keep every key,
+because late rows still count, so it is kept in the RocksDB state store,
+off the JVM heap.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ def cluster_session(
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
     )
     if checkpoint_dir:
