@@ -121,7 +121,11 @@ class TableStore:
 
     def _manifest(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+            return (
+                self.spark.read.schema(MANIFEST_SCHEMA)
+                .option("recursiveFileLookup", "true")
+                .parquet(self.manifest_path)
+            )
         except Exception as exc:  # the manifest does not exist before the first write
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return None
@@ -153,12 +157,16 @@ class TableStore:
         return PendingTable(name, version, path, self.spark.read.parquet(path))
 
     def publish(self, pending: list["PendingTable"], run_id: str | None = None) -> None:
-        """Make written versions visible together: one manifest append names them all."""
+        """Make written versions visible together: one manifest entry names them all.
+
+        Each entry is its own folder, so concurrent jobs publishing into the
+        same store never share a write path.
+        """
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         entries = self.spark.createDataFrame(
             [(p.name, p.version, p.path, run_id, None, now) for p in pending], MANIFEST_SCHEMA
         )
-        entries.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        entries.coalesce(1).write.mode("errorifexists").parquet(f"{self.manifest_path}/entry={new_run_id()}")
 
     def latest(self, run_id: str | None = None) -> DataFrame | None:
         """Manifest rows of the newest version of every table (of one run, if given)."""
