@@ -111,4 +111,5 @@ JOBS = {
     "encode_grade": blk.encode_grade,
     "default_rate_by_region": seg.default_rate_by_region,
     "interest_by_grade": seg.interest_by_grade,
+    "approval_by_grade_and_age": lend.approval_by_grade_and_age,
 }

@@ -121,3 +121,21 @@ def default_rate_by_unemployment_band(spark: SparkSession, tables_dir: str) -> D
     e = _enriched(spark, tables_dir)
     b = band("unemployment_rate", S.UNEMPLOYMENT_BAND_EDGES, S.UNEMPLOYMENT_BAND_LABELS)
     return event_rate(e, {"unemployment_band": b}).orderBy(F.col("unemployment_band").asc_nulls_last())
+
+
+def approval_by_grade_and_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final approval rate per loan grade within age group, comparing ages at equal risk grade.
+
+    Age groups are under_30 (< 30), 30_to_44 and 45_plus (>= 45); applications
+    without a final decision or with NULL age are left out; grade is trimmed
+    and upper-cased, NULL its own group.
+    """
+    d = _decided(spark, tables_dir).filter(F.col("person_age").isNotNull())
+    age = F.col("person_age")
+    group = F.when(age < 30, F.lit("under_30")).when(age < 45, F.lit("30_to_44")).otherwise(F.lit("45_plus"))
+    out = d.groupBy(clean_text("loan_grade").alias("grade"), group.alias("age_group")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("decided"), F.sum("approved").cast("bigint").alias("approved")
+    )
+    return out.withColumn("approval_rate", F.col("approved") / F.col("decided")).orderBy(
+        F.col("grade").asc_nulls_last(), "age_group"
+    )
