@@ -62,3 +62,13 @@ def test_top_outliers_limit_before_the_shuffle(spark, small_dir):
     text = plan_text(JOBS["zscore_top_outliers"](spark, small_dir))
     partial = text.index("WindowGroupLimit [column_name")
     assert "Partial" in text[partial:]
+
+
+def test_regional_lookup_is_broadcast(spark, small_dir):
+    text = plan_text(JOBS["regional_enrichment"](spark, small_dir))
+    assert "BroadcastHashJoin" in text and "LeftOuter" in text
+
+
+def test_decision_summary_combines_before_the_shuffle(spark, small_dir):
+    text = plan_text(JOBS["approval_funnel"](spark, small_dir))
+    assert "partial_max" in text
