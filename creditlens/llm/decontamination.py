@@ -200,28 +200,26 @@ def _united(runs: list[tuple]) -> list[tuple]:
 def find_passages(
     documents: DataFrame, benchmark: DataFrame, scratch: Scratch, window: int = 10, text_column: str = "text", item_column: str = "item_id", item_words: int = ITEM_WORDS, keep_text: bool = True
 ) -> DataFrame:
-    """All columns of ``documents``, without the text if it isn't kept, and n_words, hits, items.
+    """``document`` (all columns but the text), text if it is kept, n_words, hits, items.
 
     ``hits`` are the hit stretches of a document in order: start and end in
     words, first and last in bytes of its UTF-8 text; null when there are none.
     ``items`` are the ids of the items with an occurring window, ascending.
     Null and empty texts have no words; items without words match nothing; an
-    item without an id marks words but is not named.
+    item without an id marks words but is not named. Documents may have columns
+    of any name, as they stay in a column of their own.
     """
-    clash = {"n_words", "hits", "items"} & set(documents.columns)
-    if clash:
-        raise ValueError(f"documents has columns {sorted(clash)}, which this step adds")
     spark = documents.sparkSession
     items = benchmark.select(F.col(item_column).cast("long"), F.col("text")).where("text is not null")
     out = documents.select(
-        *[c for c in documents.columns if c != text_column], text_column,
+        F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text_column]).alias("document"), F.col(text_column).alias("text"),
         F.lit(None).cast("long").alias("n_words"), F.lit(None).cast(HITS).alias("hits"), F.lit(None).cast("array<long>").alias("items"),
     )
     held, size, parts = [], 0, 0
 
     def apply(df: DataFrame, keep: bool) -> DataFrame:
         automaton = spark.sparkContext.broadcast(ItemAutomaton(held, window))
-        schema = df.schema if keep else df.drop(text_column).schema
+        schema = df.schema if keep else df.drop("text").schema
         return df.mapInArrow(_searched(automaton, keep), schema)
 
     # a streamed read: the driver holds the hashed words of one automaton at a time
@@ -237,11 +235,13 @@ def find_passages(
 
 
 def remove_passages(found: DataFrame, most: float = 0.5, text_column: str = "text") -> DataFrame:
-    """Cuts the hit stretches out of the texts; drops documents of which more than the share ``most`` is hit."""
+    """The documents with the hit stretches cut out of their texts, without those of which more than the share ``most`` is hit."""
 
     @F.pandas_udf("string")
     def cut(texts, hits):
         def one(text, runs):
+            if text is None or runs is None:
+                return text
             raw, at, kept = text.encode(), 0, []
             for run in runs:
                 kept.append(raw[at : run["first"]])
@@ -252,5 +252,4 @@ def remove_passages(found: DataFrame, most: float = 0.5, text_column: str = "tex
 
     hit = F.coalesce(F.aggregate("hits", F.lit(0).cast("long"), lambda a, h: a + h["end"] - h["start"]), F.lit(0))
     kept = found.where(hit <= most * F.coalesce("n_words", F.lit(0)))
-    # texts without a hit stay as they are and don't go to Python
-    return kept.withColumn(text_column, F.when(F.col("hits").isNull(), F.col(text_column)).otherwise(cut(text_column, F.coalesce("hits", F.array().cast(HITS)))))
+    return kept.select("document.*", cut("text", "hits").alias(text_column))

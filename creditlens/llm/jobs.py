@@ -107,7 +107,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         hit = F.coalesce(F.aggregate("hits", F.lit(0).cast("long"), lambda a, h: a + h["end"] - h["start"]), F.lit(0).cast("long"))
         items = F.coalesce("items", F.array().cast("array<long>"))
         return scratch.result(found.select(
-            "doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+            "document.doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
             F.sha2(F.array_join(F.array_sort(items.cast("array<string>")), ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
         ))
 
