@@ -35,11 +35,13 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group that shares 0.8 or more of its 5-word shingles.
 
-    Of rows with the same id and text one stays too.
+    Of rows with the same id and text one stays too. A row without words or an id has no copies.
     """
     with Scratch(spark, "one-copy") as scratch:
-        copies = scratch.result(near_copies(docs, scratch, percent=80).where("not kept").select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+        found = near_copies(docs, scratch, percent=80)
+        copies = scratch.result(found.where("not kept").select(F.col("doc_id").alias("copy_id"), "text_hash").distinct())
+    same = (docs["doc_id"] == copies["copy_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"])
+    return docs.join(copies, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,16 +12,18 @@ Steps, each linear in the rows apart from the last:
 1. one pass over the texts gives each document's set digest and partial keys;
 2. documents with equal sets form one class, represented by its smallest id;
 3. classes that share table keys, directly or through others, form a cluster;
-4. the classes' full shingle sets meet once per cluster. Large clusters are
-   dealt into blocks, and each task compares two blocks of a bounded number of
-   sets and returns at most one link per set, enough to keep them connected.
+4. the classes' full shingle sets meet in blocks of a bounded size, together
+   with the set that most others of the cluster share keys with, and each task
+   returns at most one link per set, enough to keep them connected;
+5. where a cluster is still in parts, the sets outside its largest part meet
+   all others of the cluster, so that no link between parts is lost.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.llm.bytetext import LOWER, SPACE, mix, span_hashes, spans, text_blocks
@@ -31,7 +33,11 @@ from creditlens.sources.scratch import Scratch
 SHINGLE = 5
 GROUPS = 10
 GROUP_HASHES = 3
-BLOCK = 64
+#: Sets, and shingles, that a task compares with as many others, on average at most.
+BLOCK, BLOCK_SHINGLES = 256, 1 << 17
+
+#: Rows of four numbers that are broadcast at most; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 HALVES = [f"left_{i}" for i in range(GROUPS)] + [f"right_{i}" for i in range(GROUPS)]
 
@@ -81,7 +87,7 @@ def _partial_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _sketches(batches):
-    """(id, text) -> id, n_shingles, two digests of the set, partial keys (null without words)."""
+    """(id, text, hash) -> id, hash, n_shingles, two digests of the set, partial keys (0 without words)."""
     for batch in batches:
         for first, end, data, offsets in text_blocks(batch.column(1)):
             hashes, bounds = _distinct(*_shingles(data, offsets, SHINGLE))
@@ -94,23 +100,24 @@ def _sketches(batches):
                 keys[:, some] = _partial_keys(hashes, np.append(bounds[some], len(hashes)))
             digest = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in (sums, others)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, end - first), pa.array(sizes), *map(pa.array, digest), *(pa.array(k.view(np.int64)) for k in keys)],
-                names=["id", "n_shingles", "set_a", "set_b", *HALVES],
+                [batch.column(0).slice(first, end - first), batch.column(2).slice(first, end - first), pa.array(sizes), *map(pa.array, digest), *(pa.array(k.view(np.int64)) for k in keys)],
+                names=["id", "text_hash", "n_shingles", "set_a", "set_b", *HALVES],
             )
 
 
 def _sets(batches):
-    """(id, cluster, keys of blocks, text) -> the same with the distinct shingles in place of the text."""
+    """(id, cluster, left, right, text) -> the same with the text's distinct shingles in its place."""
     for batch in batches:
-        for first, end, data, offsets in text_blocks(batch.column(1)):
+        for first, end, data, offsets in text_blocks(batch.column(4)):
             hashes, bounds = _distinct(*_shingles(data, offsets, SHINGLE))
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), lists], names=["id", "shingles"])
+            places = [batch.column(i).slice(first, end - first) for i in range(4)]
+            yield pa.RecordBatch.from_arrays([*places, lists], names=["id", "cluster", "left", "right", "shingles"])
 
 
 def _spanning_links(percent: int):
     def link(table: pa.Table) -> pa.Table:
-        """Links within one pair of blocks that keep connected whatever its similar sets connect."""
+        """Links within one meeting that keep connected whatever its similar sets connect."""
         table = table.combine_chunks()
         ids = table.column("id").to_numpy()
         lists = table.column("shingles").combine_chunks()
@@ -154,70 +161,103 @@ def _spanning_links(percent: int):
 
 
 def _clusters(classes: DataFrame, scratch: Scratch) -> DataFrame:
-    """(id, cluster) of classes that share a table key with another, directly or through others."""
+    """(id, cluster, crowd) of classes that share a table key with another, directly or through others.
+
+    ``crowd`` counts the classes with the same partial keys; the one in the middle of a cluster has most.
+    """
     each = F.explode(F.array(*[F.struct(F.lit(i).alias("side"), F.col(h).alias("key")) for i, h in enumerate(HALVES)]))
     partial = classes.select("id", each.alias("h")).select("id", "h.side", "h.key")
-    repeated = partial.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
-    partial = partial.join(repeated, "key")
+    repeated = partial.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n"))
+    partial = partial.join(repeated.where("low < high").select("key", "n"), "key")
     sides = partial.groupBy("id").agg(
         F.collect_list(F.when(F.col("side") < GROUPS, F.col("key"))).alias("lefts"),
         F.collect_list(F.when(F.col("side") >= GROUPS, F.col("key"))).alias("rights"),
+        F.sum("n").alias("crowd"),
     )
+    sides = scratch.keep(sides.where("size(lefts) > 0 and size(rights) > 0"), "sides")
     tables = sides.select("id", "rights", F.explode("lefts").alias("l")).select("id", "l", F.explode("rights").alias("r"))
     tables = scratch.keep(tables.select("id", F.xxhash64("l", "r").alias("key")), "tables")
     heads = tables.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("high")).where("b < high").select("key", "b")
     edges = tables.join(heads, "key").select(F.col("id").alias("a"), "b")
     found = connected_components(edges, scratch, "clusters")
-    return found.select("id", F.col("component").alias("cluster"))
+    return found.join(sides.select("id", "crowd"), "id").select("id", F.col("component").alias("cluster"), "crowd")
 
 
-def _block_pairs(members: DataFrame, block: int) -> DataFrame:
-    """(id, cluster, left, right): the pairs of blocks that each class takes part in.
+def _blocks(sets: str, shingles: str, block: int) -> Column:
+    """How many blocks so many sets with so many shingles fill."""
+    return F.greatest(F.ceil(F.expr(sets) / block), F.ceil(F.expr(shingles) / BLOCK_SHINGLES)).cast("int")
+
+
+def _numbers(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
 
-    A cluster of n classes has ceil(n / block) blocks. Every two classes of a
-    cluster meet in at least one pair of blocks.
-    """
-    sizes = members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    placed = members.join(sizes, "cluster").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    dealt = placed.select("id", "cluster", "blocks", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    # a block on its own is compared along with any other
-    dealt = dealt.where("blocks = 1 or own <> other")
-    return dealt.select("id", "cluster", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
+
+def _dealt(members: DataFrame, block: int) -> DataFrame:
+    """``members`` with their cluster's number of blocks, its central class, and the block of each."""
+    sizes = members.groupBy("cluster").agg(
+        _blocks("count(1)", "sum(n_shingles)", block).alias("blocks"), F.max(F.struct("crowd", "id"))["id"].alias("centre")
+    )
+    return members.join(sizes, "cluster").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+
+
+def _parts_apart(dealt: DataFrame, found: DataFrame, block: int) -> DataFrame:
+    """(id, cluster, left, right): meetings of what lies outside a cluster's largest part with all of the cluster."""
+    parts = dealt.where("blocks > 1").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = parts.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("w"))
+    sizes = sizes.groupBy("cluster").agg(F.sum("n").alias("all_n"), F.sum("w").alias("all_w"), F.max(F.struct("n", "w", "component")).alias("main"))
+    sizes = sizes.where("main.n < all_n").select(
+        "cluster", F.col("main.component").alias("main"), _blocks("all_n - main.n", "all_w - main.w", block).alias("others")
+    )
+    parts = parts.join(sizes, "cluster")
+    apart = parts.where("component <> main").select("id", "cluster", F.pmod(F.xxhash64("id", "cluster"), F.col("others")).cast("int").alias("left"), F.explode(_numbers("blocks")).alias("right"))
+    return apart.unionAll(parts.select("id", "cluster", F.explode(_numbers("others")).alias("left"), F.col("own").alias("right")))
 
 
 def near_copies(
     documents: DataFrame, scratch: Scratch, id_column: str = "doc_id", text_column: str = "text", percent: int = 85, block: int = BLOCK
 ) -> DataFrame:
-    """Per document: id, n_shingles, component_id (smallest id linked to it, itself included), kept.
+    """Per document: id, n_shingles, component_id (smallest id linked to it, itself included), kept, text_hash.
 
     Documents link when 100 * shared >= percent * all of their distinct
     5-word shingles, words being runs of non-space characters with A-Z
     lower-cased. Null and empty texts have no shingles and link with nothing.
     A row without an id links with nothing, has no component and is kept.
-    Rows that repeat an id are returned each; they share one component only
-    when their texts link.
+    Rows that repeat an id are returned each and follow their own text;
+    ``text_hash`` (xxhash64) tells them apart.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    schema = "id long, n_shingles long, set_a long, set_b long, " + ", ".join(f"{h} long" for h in HALVES)
-    sketches = scratch.keep(texts.mapInArrow(_sketches, schema), "sketches")
+    schema = "id long, text_hash long, n_shingles long, set_a long, set_b long, " + ", ".join(f"{h} long" for h in HALVES)
+    sketches = scratch.keep(texts.select("id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(_sketches, schema), "sketches")
     classes = sketches.where("id is not null and n_shingles > 0").groupBy("n_shingles", "set_a", "set_b")
     classes = scratch.keep(classes.agg(F.min("id").alias("id"), *[F.first(h).alias(h) for h in HALVES]), "classes")
 
-    members = scratch.keep(_clusters(classes, scratch), "members")
-    scratch.drop("tables")
-    sets = texts.join(members.select("id"), "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>")
-    pairs = _block_pairs(members, block).join(sets, "id")
-    links = pairs.groupBy("cluster", "left", "right").applyInArrow(_spanning_links(percent), "a long, b long")
-    found = connected_components(links, scratch, "links")
+    members = _clusters(classes, scratch).join(classes.select("id", "n_shingles"), "id")
+    dealt = scratch.keep(_dealt(members, block), "members")
+    scratch.drop("tables", "sides")
+
+    def links(meetings: DataFrame) -> DataFrame:
+        # where few documents have candidates, the others' texts need not be shuffled to find those
+        few = meetings.count() <= BROADCAST_ROWS
+        met = texts.join(F.broadcast(meetings) if few else meetings, "id").select("id", "cluster", "left", "right", "text")
+        sets = met.mapInArrow(_sets, "id long, cluster long, left int, right int, shingles array<long>")
+        return sets.groupBy("cluster", "left", "right").applyInArrow(_spanning_links(percent), "a long, b long")
+
+    # the central class visits every block
+    blocks = F.explode(F.when(F.col("id") == F.col("centre"), _numbers("blocks")).otherwise(F.array("own")))
+    found = connected_components(links(dealt.select("id", "cluster", blocks.alias("left"), F.lit(0).alias("right"))), scratch, "links")
+    apart = scratch.keep(_parts_apart(dealt, found, block), "apart")
+    more = links(apart).unionAll(found.select(F.col("id").alias("a"), F.col("component").alias("b")))
+    found = connected_components(more, scratch, "all-links")
 
     roots = classes.join(found, "id", "left").select(
         "n_shingles", "set_a", "set_b", F.coalesce("component", "id").alias("component_id")
     )
-    out = sketches.select("id", "n_shingles", "set_a", "set_b").join(roots, ["n_shingles", "set_a", "set_b"], "left")
+    out = sketches.select("id", "text_hash", "n_shingles", "set_a", "set_b").join(roots, ["n_shingles", "set_a", "set_b"], "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return out.select(
         F.col("id").alias(id_column),
         "n_shingles",
         component.alias("component_id"),
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
+        "text_hash",
     )
