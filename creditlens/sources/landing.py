@@ -31,10 +31,11 @@ from creditlens import schema as S
 
 # One field after its leading comma: quoted chunks ("..."), characters other
 # than comma and quote, or a lone quote. Matching ',' + line with it yields the
-# fields in one linear scan.
-FIELD_PATTERN = r',((?:"[^"]*"|[^,"]|")*)'
-INT_PATTERN = r"^-?[0-9]+$"
-DOUBLE_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+# fields in one linear scan. Possessive repeats keep no way back, so a field of
+# any length needs no stack.
+FIELD_PATTERN = r',((?:"[^"]*+"|[^,"]++|")*+)'
+INT_PATTERN = r"\A-?[0-9]+\z"
+DOUBLE_PATTERN = r"\A-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 BYTE_ORDER_MARK = "\ufeff"
 
 ACCEPTED_COLUMNS = ["file_name", "line_no", *S.RAW_COLUMNS]
@@ -48,24 +49,11 @@ def split_fields(text: Column) -> Column:
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, line, text): text without one trailing CR, and without a BOM on line 1."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", "")).otherwise(text)
     return lines.select("file_name", "line_no", "line", text.alias("text"))
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Give the CPU-heavy parse at least one task per core.
-
-    Large inputs already arrive in many splits and are left as they are; only
-    an input with fewer splits than the cluster's default parallelism (a few
-    small files) is spread round-robin.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def _typed(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(typed value, is_valid) of one field string; an empty field is a valid NULL."""
     present = value.isNotNull() & (value != F.lit(""))
@@ -85,7 +73,7 @@ def parse_landing(lines: DataFrame) -> DataFrame:
     values with validity flags, verdict) so every expression stays small and
     inside generated code.
     """
-    cleaned = clean_lines(spread(lines))
+    cleaned = clean_lines(lines)
     headers = cleaned.filter(F.col("line_no") == 1).select("file_name", split_fields(F.col("text")).alias("header"))
     standard = F.array(*[F.lit(c) for c in S.RAW_COLUMNS])
     custom = headers.filter(~(F.col("header") == standard))

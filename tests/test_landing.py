@@ -71,3 +71,19 @@ def test_rejects_by_file(spark):
     out = {r.file_name: r for r in landing.rejects_by_file(lines_df(spark, rows)).collect()}
     assert (out["a.csv"].data_lines, out["a.csv"].accepted, out["a.csv"].rejected, out["a.csv"].empty_lines) == (2, 1, 1, 1)
     assert (out["c.csv"].data_lines, out["c.csv"].accepted, out["c.csv"].rejected, out["c.csv"].empty_lines) == (0, 0, 0, 0)
+
+
+def test_long_fields_and_line_ends(spark):
+    """Made-up lines: a very long field, two carriage returns, and a number that ends with one."""
+    row = "22,59000,{},1.0,PERSONAL,D,35000,16.02,1,0.59,Y,{}"
+    rows = [
+        ("a.csv", 1, HEADER),
+        ("a.csv", 2, row.format("x" * 1_000_000, "3\r")),
+        ("a.csv", 3, row.format('"' + "a,b" * 300_000 + '"', "3")),
+        ("a.csv", 4, row.format("RENT", "3\r\r")),
+        ("a.csv", 5, row.format("RENT", "3").replace("22,", "22\r,")),
+        ("a.csv", 6, row.format("RENT", "3").replace("22,", "22\n,")),
+    ]
+    accepted = {r.line_no: r for r in landing.accepted_rows(landing.parse_landing(lines_df(spark, rows))).collect()}
+    assert set(accepted) == {2, 3}
+    assert accepted[2].person_home_ownership == "x" * 1_000_000 and len(accepted[3].person_home_ownership) == 900_000
