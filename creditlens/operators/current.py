@@ -5,10 +5,10 @@ Application records are re-delivered (exact copies) and corrected (a later
 the latest ``received_at`` per ``application_id``.
 
 Plan: one hash shuffle on the key followed by a per-key sort inside each task.
-Spark inserts a partial ``WindowGroupLimit`` before the shuffle for the
-``row_number() = 1`` filter, so repeated copies are dropped map-side. No key
-holds many rows (a key has at most a handful of versions), so the window never
-gathers an unbounded group into one task.
+The row without a predecessor is kept; asking for ``row_number() = 1`` instead
+would make Spark sort the whole input before the shuffle too, to drop the few
+repeats early. No key holds many rows (a key has at most a handful of
+versions), so the window never gathers an unbounded group into one task.
 """
 
 from __future__ import annotations
@@ -28,9 +28,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] | str, order: Sequence[Col
     keys = [keys] if isinstance(keys, str) else list(keys)
     sort_cols = [F.col(o).desc() if isinstance(o, str) else o for o in order]
     w = Window.partitionBy(*keys).orderBy(*sort_cols)
-    return df.withColumn("_version_rank", F.row_number().over(w)).filter(F.col("_version_rank") == 1).drop(
-        "_version_rank"
-    )
+    return df.withColumn("_newer", F.lag(F.lit(1)).over(w)).filter(F.col("_newer").isNull()).drop("_newer")
 
 
 def current_applications(applications: DataFrame) -> DataFrame:

@@ -52,9 +52,9 @@ def test_flagship_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<application_id:bigint,received_at:timestamp_ntz,loan_grade:string,loan_status:int>" in text
 
 
-def test_current_rows_are_reduced_before_the_shuffle(spark, small_dir):
+def test_current_rows_take_one_sort(spark, small_dir):
     text = plan_text(JOBS["default_rate_by_grade"](spark, small_dir))
-    assert "WindowGroupLimit" in text and "Partial" in text
+    assert "WindowGroupLimit" not in text and text.count("Sort [application_id") == 1
     assert "partial_count" in text or "partial_sum" in text
 
 
