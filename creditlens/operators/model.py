@@ -104,12 +104,17 @@ def fit_logistic(train: DataFrame, max_iter: int = S.MAX_ITER) -> LogisticRegres
     return lr.fit(with_vector(train).select("fv", "label"))
 
 
-def fit_forest(train: DataFrame, seed: int = S.SPLIT_SEED) -> RandomForestClassificationModel:
-    """Random forest on the same features; rows are put in key order first so training repeats exactly."""
+def fit_forest(train: DataFrame, seed: int = S.SPLIT_SEED, partitions: int = 64) -> RandomForestClassificationModel:
+    """Random forest on the same features.
+
+    Rows are dealt by key into a fixed number of partitions and put in key
+    order there, so training repeats exactly however the files are split.
+    """
     rf = RandomForestClassifier(
         featuresCol="fv", labelCol="label", numTrees=60, maxDepth=8, seed=seed, subsamplingRate=1.0
     )
-    ordered = with_vector(train).select("application_id", "fv", "label").sortWithinPartitions("application_id")
+    ordered = with_vector(train).select("application_id", "fv", "label")
+    ordered = ordered.repartition(partitions, "application_id").sortWithinPartitions("application_id")
     return rf.fit(ordered)
 
 

@@ -152,11 +152,12 @@ def duplicates(df: DataFrame, key: str, time_col: str, compare_cols: Sequence[st
 def approx_distinct(df: DataFrame, measures: dict[str, Sequence[str]], rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct counts of column combinations (NULL equal to NULL), one row per measure.
 
-    Each combination is counted as a struct, so NULL fields are distinct values
-    of their own rather than dropping the row.
+    Each combination is counted as a struct with a mark for every NULL field:
+    the hash passes over NULLs, and without the marks (1, NULL) and (NULL, 1)
+    would count as one.
     """
     aggs = [
-        F.approx_count_distinct(F.struct(*[F.col(c) for c in cols]) if len(cols) > 1 else F.col(cols[0]), rsd).alias(
+        F.approx_count_distinct(F.struct(*[x for c in cols for x in (F.col(c), F.isnull(c))]) if len(cols) > 1 else F.col(cols[0]), rsd).alias(
             f"d{i}"
         )
         for i, cols in enumerate(measures.values())

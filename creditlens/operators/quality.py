@@ -25,20 +25,24 @@ def numeric_long(df: DataFrame, cols: Sequence[str], key: str = "application_id"
     return df.select(key, F.inline(pairs))
 
 
-def column_moments(long_df: DataFrame) -> DataFrame:
-    """Per column_name: rows, n non-NULL values, mean and sample standard deviation."""
-    return long_df.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("sd"),
-    )
+def column_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column_name: rows, n non-NULL values, mean and sample standard deviation (NaN as NULL).
+
+    One aggregation over all columns, so an empty table has its rows too.
+    """
+    value = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
+    aggs = [f(v).alias(f"{name}{i}") for i, v in enumerate(value.values()) for name, f in (("n", F.count), ("mean", F.avg), ("sd", F.stddev_samp))]
+    rows = [
+        F.struct(F.lit(c).alias("column_name"), "n_rows", *[F.col(f"{name}{i}").alias(name) for name in ("n", "mean", "sd")])
+        for i, c in enumerate(cols)
+    ]
+    return df.agg(F.count(F.lit(1)).alias("n_rows"), *aggs).select(F.inline(F.array(*rows)))
 
 
 def zscores(df: DataFrame, cols: Sequence[str], key: str = "application_id") -> DataFrame:
     """(key, column_name, value, z) for every non-NULL value; z is NULL when sd is 0 or undefined."""
     long_df = numeric_long(df, cols, key)
-    stats = column_moments(long_df)
+    stats = column_moments(df, cols)
     z = F.try_divide(F.col("value") - F.col("mean"), F.when(F.col("sd") != 0, F.col("sd")))
     return (
         long_df.filter(F.col("value").isNotNull())
@@ -60,7 +64,7 @@ def zscore_summary(
     ``with_rows`` adds n_rows, the number of rows the percentage is taken of.
     """
     long_df = numeric_long(df, cols, key)
-    stats = column_moments(long_df)
+    stats = column_moments(df, cols)
     scored = long_df.filter(F.col("value").isNotNull()).join(F.broadcast(stats), "column_name")
     z = F.try_divide(F.col("value") - F.col("mean"), F.when(F.col("sd") != 0, F.col("sd")))
     counts = scored.groupBy("column_name").agg(F.count_if(F.abs(z) > F.lit(threshold)).alias("n_outliers"))
@@ -73,7 +77,7 @@ def zscore_summary(
         (F.col("mean") - F.lit(threshold) * F.col("sd")).alias("lower"),
         (F.col("mean") + F.lit(threshold) * F.col("sd")).alias("upper"),
         F.coalesce(F.col("n_outliers"), F.lit(0)).cast("bigint").alias("n_outliers"),
-        (F.coalesce(F.col("n_outliers"), F.lit(0)) * F.lit(100.0) / F.col("n_rows")).alias("pct"),
+        F.try_divide(F.coalesce(F.col("n_outliers"), F.lit(0)) * F.lit(100.0), F.col("n_rows")).alias("pct"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens import schema as S
@@ -38,13 +38,21 @@ def approval_rate_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approval rate of applicants under 30 against those 45 and over, from final decisions."""
     d = _decided(spark, tables_dir).filter(F.col("person_age").isNotNull())
     age = F.col("person_age")
-    grp = F.when(age < 30, F.lit("under_30")).when(age >= 45, F.lit("45_plus"))
-    g = d.groupBy(grp.alias("age_group")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("decided"), F.sum("approved").cast("bigint").alias("approved")
-    ).filter(F.col("age_group").isNotNull())
-    g = g.withColumn("approval_rate", F.col("approved") / F.col("decided"))
-    ref = F.max(F.when(F.col("age_group") == "45_plus", F.col("approval_rate"))).over(Window.partitionBy(F.lit(1)))
-    return g.withColumn("ratio_to_45_plus", F.try_divide(F.col("approval_rate"), F.when(ref != 0, ref)))
+    groups = {"under_30": age < 30, "45_plus": age >= 45}
+    counts = [
+        F.count_if(cond).cast("bigint").alias(f"{name}_{what}")
+        for name, g in groups.items() for what, cond in (("decided", g), ("approved", g & (F.col("approved") == 1)))
+    ]
+    rate = {name: F.try_divide(F.col(f"{name}_approved"), F.col(f"{name}_decided")) for name in groups}
+    # one aggregation gives both rows, whether or not anyone is in a group
+    rows = [
+        F.struct(
+            F.lit(name).alias("age_group"), F.col(f"{name}_decided").alias("decided"), F.col(f"{name}_approved").alias("approved"),
+            rate[name].alias("approval_rate"), F.try_divide(rate[name], rate["45_plus"]).alias("ratio_to_45_plus"),
+        )
+        for name in groups
+    ]
+    return d.agg(*counts).select(F.inline(F.array(*rows)))
 
 
 def fairness_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
