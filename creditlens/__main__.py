@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import SparkSession
-
 from creditlens.plans.catalog import JOBS
+from creditlens.session import cluster_session
 
 
 def main(argv: list[str]) -> int:
@@ -18,7 +17,7 @@ def main(argv: list[str]) -> int:
         return 0
     name, tables_dir = argv[1], argv[2]
     rows = int(argv[3]) if len(argv) > 3 else 50
-    spark = SparkSession.builder.appName(f"creditlens-{name}").getOrCreate()
+    spark = cluster_session(f"creditlens-{name}")
     JOBS[name](spark, tables_dir).show(rows, truncate=False)
     return 0
 

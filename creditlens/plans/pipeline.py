@@ -22,7 +22,7 @@ from creditlens.plans.audit_jobs import code_rules
 from creditlens.plans.common import applications, current_of
 from creditlens.plans.ingest_jobs import ingest
 from creditlens.plans.star_jobs import orphan_keys, publish_star
-from creditlens.sources.tables import TableStore, new_run_id, read_table, stage, work_root
+from creditlens.sources.tables import TableStore, new_run_id, input_root, read_table, stage, work_root
 
 RISK_DIMENSIONS = ["age_band", "income_band", "home_ownership", "intent", "grade", "prior_default"]
 
@@ -59,7 +59,7 @@ def star_audit(store: TableStore, run_id: str | None = None) -> DataFrame:
                 F.lit(name).alias("table_name"), "column_name", F.lit("null").alias("check"), F.col("n_missing").alias("n_flagged")
             )
         )
-    orphans = orphan_keys(store.read("fact_credit", run_id), store.read("dim_customer", run_id), store.read("dim_loan", run_id))
+    orphans = orphan_keys(*(store.read(t, run_id) for t in ("fact_credit", "dim_customer", "dim_loan", "dim_date")))
     parts.append(
         orphans.select(
             F.lit("fact_credit").alias("table_name"),
@@ -189,5 +189,10 @@ def run_nightly(
 
 
 def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the whole nightly pipeline into the session's work folder and return its table inventory."""
-    return run_nightly(spark, tables_dir, work_root(spark, "nightly"))
+    """Run the nightly pipeline for this folder of tables and return its table inventory.
+
+    A run that was stopped is continued; its inventory is published last and marks it as finished.
+    """
+    store = TableStore(spark, input_root(spark, "nightly", tables_dir))
+    run_id = store.open_run("inventory") or new_run_id()
+    return store.write(run_nightly(spark, tables_dir, store.root, run_id), "inventory", run_id)

@@ -20,7 +20,8 @@ from creditlens import schema as S
 from creditlens.operators import incremental as inc
 from creditlens.operators.current import current_applications
 from creditlens.plans.common import applications
-from creditlens.sources.tables import TableStore, new_run_id, work_root
+from creditlens.sources.scratch import Scratch
+from creditlens.sources.tables import TableStore, input_root, new_run_id, work_root
 
 INITIAL_BEFORE = "2025-01-01"
 ORDER = ["received_at"]
@@ -66,18 +67,21 @@ def upsert_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-applications table after loading rows received before 2025 and merging every later batch.
 
     The backlog of later batches is merged with one latest-wins upsert, which
-    equals merging them day by day; the result is published and returned.
+    equals merging them day by day. Where a table is published already, the
+    batches are merged into that. Only the merged table is published, so readers
+    never see a part of it.
     """
     apps = applications(spark, tables_dir)
     # Comparing the stored timestamp with a literal of its own type lets Parquet skip row groups.
     initial_mark = F.lit(INITIAL_BEFORE).cast("date").cast(apps.schema["received_at"].dataType)
-    store = TableStore(spark, work_root(spark, "current_applications"))
-    run = new_run_id()
-    initial = store.write(
-        current_applications(apps.filter(F.col("received_at") < initial_mark)), "current_applications", run
-    )
+    store = TableStore(spark, input_root(spark, "current_applications", tables_dir))
     later = apps.filter(F.col("received_at") >= initial_mark)
-    return store.write(inc.upsert_latest(initial, later, "application_id", ORDER), "current_applications", run)
+    with Scratch(spark, "upsert") as scratch:
+        if store.path_of("current_applications") is None:
+            initial = scratch.keep(current_applications(apps.filter(F.col("received_at") < initial_mark)), "initial")
+        else:
+            initial = store.read("current_applications")
+        return store.write(inc.upsert_latest(initial, later, "application_id", ORDER), "current_applications", new_run_id())
 
 
 def incremental_star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

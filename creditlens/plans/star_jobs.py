@@ -36,13 +36,14 @@ def credit_fact(cur: DataFrame, dim_customer: DataFrame, dim_loan: DataFrame) ->
     return star.fact(cur, customer_raw, dim_loan, S.CUSTOMER_ATTRS, S.LOAN_ATTRS, S.FACT_MEASURES)
 
 
-def orphan_keys(fact_df: DataFrame, dim_customer: DataFrame, dim_loan: DataFrame) -> DataFrame:
-    """Fact keys missing from their dimension: (key_name, orphans)."""
+def orphan_keys(fact_df: DataFrame, dim_customer: DataFrame, dim_loan: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Fact keys missing from their dimension: (key_name, orphans). An application without a date has no date key."""
     c = fact_df.select("customer_id").join(dim_customer.select("customer_id"), "customer_id", "left_anti")
     lo = fact_df.select("loan_id").join(dim_loan.select("loan_id"), "loan_id", "left_anti")
+    d = fact_df.select("date_id").where("date_id is not null").join(dim_date.select("date_id"), "date_id", "left_anti")
     return c.agg(F.lit("customer_id").alias("key_name"), F.count(F.lit(1)).alias("orphans")).unionByName(
         lo.agg(F.lit("loan_id").alias("key_name"), F.count(F.lit(1)).alias("orphans"))
-    )
+    ).unionByName(d.agg(F.lit("date_id").alias("key_name"), F.count(F.lit(1)).alias("orphans")))
 
 
 def publish_star(apps: DataFrame, store: TableStore, run_id: str | None = None, cur: DataFrame | None = None) -> dict:
@@ -65,7 +66,7 @@ def publish_star(apps: DataFrame, store: TableStore, run_id: str | None = None,
         credit_fact(cur, written["dim_customer"], written["dim_loan"]), "fact_credit"
     )
     written["fact_credit"] = pending["fact_credit"].table
-    bad = orphan_keys(written["fact_credit"], written["dim_customer"], written["dim_loan"]).filter("orphans > 0")
+    bad = orphan_keys(*(written[t] for t in ("fact_credit", "dim_customer", "dim_loan", "dim_date"))).filter("orphans > 0")
     problems = bad.collect()
     if problems:
         raise RuntimeError(f"fact keys without a dimension row: {problems}")
@@ -82,19 +83,19 @@ def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish and return the customer dimension of current applications."""
-    store = TableStore(spark, work_root(spark, "star_schema"))
+    store = TableStore(spark, work_root(spark, "dimensions"))
     return store.write(customer_dimension(current(spark, tables_dir)), "dim_customer")
 
 
 def dim_loan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish and return the loan dimension of current applications."""
-    store = TableStore(spark, work_root(spark, "star_schema"))
+    store = TableStore(spark, work_root(spark, "dimensions"))
     return store.write(loan_dimension(current(spark, tables_dir)), "dim_loan")
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish and return the calendar dimension of every distinct application date."""
-    store = TableStore(spark, work_root(spark, "star_schema"))
+    store = TableStore(spark, work_root(spark, "dimensions"))
     return store.write(star.date_dimension(applications(spark, tables_dir), "application_date"), "dim_date")
 
 

@@ -12,6 +12,7 @@ table, and an interrupted job can simply be started again.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 
@@ -73,6 +74,11 @@ def work_root(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/creditlens/{job}"
 
 
+def input_root(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder of a job that continues where its last call on the same input folder stopped."""
+    return f"{work_root(spark, job)}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate result once and read it back, cutting its lineage.
 
@@ -178,6 +184,15 @@ class TableStore:
         w = Window.partitionBy("table_name").orderBy(F.col("version").desc())
         return m.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
+    def open_run(self, last_table: str) -> str | None:
+        """The newest run that has published something, but not yet ``last_table``."""
+        m = self._manifest()
+        if m is None:
+            return None
+        runs = m.where("run_id is not null").groupBy("run_id").agg(F.max(F.col("table_name") == last_table).alias("ended"))
+        newest = runs.orderBy(F.col("run_id").desc()).first()
+        return None if newest is None or newest.ended else newest.run_id
+
     def path_of(self, name: str, run_id: str | None = None) -> str | None:
         latest = self.latest(run_id)
         if latest is None:
