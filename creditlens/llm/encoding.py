@@ -50,9 +50,10 @@ class Encoder:
         same = lambda a, b: self.tokenizer.encode(a, add_special_tokens=False).ids == self.tokenizer.encode(b, add_special_tokens=False).ids
         #: Whether the tokenizer ignores case and white space, so that more pieces are alike.
         self.folds = same(letters.upper(), letters) and same(" a\n b", "a b") and same(" ", "")
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Lets go of the remembered pieces; tasks do so when they end, as their worker lives on."""
         self.known: dict[int, int] = {}
         self.pool, self.used = np.zeros(1 << 20, np.uint32), 0
         self.starts, self.lengths = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
@@ -98,7 +99,7 @@ class Encoder:
         if len(missing):
             distinct, at, back = np.unique(hashes[missing], return_index=True, return_inverse=True)
             if len(self.known) + len(distinct) > MOST_PIECES and self.known:
-                self._forget()
+                self.forget()
                 return self._pieces(data, starts, ends)
             numbers = np.array([self.known.get(h, -1) for h in distinct.tolist()], np.int64)
             new = np.flatnonzero(numbers < 0)

@@ -144,6 +144,7 @@ def write_token_files(
                     names, runs, sizes, number = [], [], [], number + 1
         if names:
             yield flush()
+        encode.forget()
 
     schema = pa.schema([("part", pa.int64()), ("number", pa.int64()), ("path", pa.string()), ("n_documents", pa.int64()), ("n_ids", pa.int64())])
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")

@@ -116,6 +116,7 @@ def pack_documents(
                     columns.append(pa.array([r.astype(np.int32) for r in runs], pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
                 window += int(piece[3].max()) + 1
+        encode.forget()
 
     names = [id_column, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * with_ids
     schema = ", ".join(f"`{n}` long" for n in names[:7]) + ", ids array<int>" * with_ids
