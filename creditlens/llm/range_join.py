@@ -9,7 +9,8 @@ counted twice. Members and visitors of large cells are dealt into blocks, and
 a task compares two blocks of a bounded number of vectors.
 
 The cost follows the data: tight groups stay in their cells, while vectors far
-from everything visit many. Equal vectors are joined once, with their number.
+from everything visit many. Where most are far apart, as in many dimensions, the
+triangle inequality spares little, and the work nears that of all pairs. Equal vectors are joined once, with their number.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from creditlens.llm.components import connected_components
 from creditlens.sources.scratch import Scratch
 
-#: Pivots at most, members for each pivot, vectors in a block.
-PIVOTS, CELL, BLOCK = 256, 2048, 512
+#: Pivots at most, members for each pivot, vectors in a block, members compared at once.
+PIVOTS, CELL, BLOCK, STRIP = 256, 2048, 4096, 256
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -41,28 +42,31 @@ def _join_block(cosine: float):
         """Links of a block's members with the other vectors there: how many, and enough to stay connected."""
         ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
         x, own = _matrix(table.column("vector")), table.column("own").to_numpy(zero_copy_only=False)
-        guests = ~own | table.column("both").to_numpy(zero_copy_only=False)
-        linked = x[own] @ x[guests].T >= cosine
-        linked &= ids[own][:, None] != ids[guests][None, :]
-        counts = linked @ copies[guests]
-        links, root = [], {i: i for i in ids.tolist()}
-
-        def find(i: int) -> int:
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = root[i]
-            return i
-
-        for a, b in np.argwhere(linked):
-            i, j = int(ids[own][a]), int(ids[guests][b])
-            p, q = find(i), find(j)
-            if p != q:
-                root[max(p, q)] = min(p, q)
-                links.append((i, j))
+        members, guests = np.flatnonzero(own), np.flatnonzero(~own | table.column("both").to_numpy(zero_copy_only=False))
+        # single precision settles all pairs but those within its error of the limit
+        short, error = x.astype(np.float32), x.shape[1] * 2.0**-22
+        counts, part, links = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
+        for low in range(0, len(members), STRIP):
+            rows = members[low : low + STRIP]
+            near = short[rows] @ short[guests].T
+            linked = near >= cosine
+            a, b = np.nonzero(np.abs(near - cosine) <= error)
+            for k in range(0, len(a), 1 << 14):
+                i, j = a[k : k + (1 << 14)], b[k : k + (1 << 14)]
+                linked[i, j] = np.einsum("ij,ij->i", x[rows[i]], x[guests[j]]) >= cosine
+            linked &= rows[:, None] != guests[None, :]
+            counts[rows] = linked @ copies[guests]
+            for i in np.flatnonzero(linked.any(1)):
+                row, others = rows[i], guests[linked[i]]
+                parts, first = np.unique(part[others], return_index=True)
+                for p, other in zip(parts, others[first]):
+                    if p != part[row]:
+                        links.append((ids[row], ids[other]))
+                        part[part == p] = part[row]
         some = np.flatnonzero(counts)
         ends = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({
-            "a": np.concatenate([ids[own][some], ends[:, 0]]),
+            "a": np.concatenate([ids[some], ends[:, 0]]),
             "b": np.concatenate([np.zeros(len(some), np.int64), ends[:, 1]]),
             "n": np.concatenate([counts[some], np.zeros(len(ends), np.int64)]),
         })
