@@ -57,3 +57,16 @@ def test_word_order_counts(spark):
         assert score_documents(asked, none).count() == 42
     assert all(scores[i].log_likelihood > scores[i + 20].log_likelihood + 10 for i in range(20))
     assert [(scores[i].n_words, scores[i].log_likelihood, scores[i].mean_log_likelihood) for i in (98, 99)] == [(0, 0.0, None)] * 2
+
+
+def test_misplaced_content_words_cost(spark):
+    """Made-up texts alternate 200 common words with rarer ones of a single subject; words of mixed subjects are less likely."""
+    draw = random.Random(2)
+    text = lambda subject: " ".join(f"c{draw.randrange(200)} s{subject()}w{draw.randrange(50)}" for _ in range(60))
+    one = lambda: text(lambda own=draw.randrange(8): own)
+    corpus = spark.createDataFrame([(i, one() + " c1" * 20) for i in range(4000)], "doc_id long, text string")
+    asked = spark.createDataFrame([(i, one() if i < 30 else text(lambda: draw.randrange(8))) for i in range(60)], "doc_id long, text string")
+    with Scratch(spark, "test") as scratch:
+        scores = {r.doc_id: r.log_likelihood for r in score_documents(asked, fit_language_model(corpus, scratch)).collect()}
+    sound, mixed = (np.mean([scores[i] for i in ids]) for ids in (range(30), range(30, 60)))
+    assert sound > mixed + 60  # a factor of e for each rare word
