@@ -70,3 +70,13 @@ def test_misplaced_content_words_cost(spark):
         scores = {r.doc_id: r.log_likelihood for r in score_documents(asked, fit_language_model(corpus, scratch)).collect()}
     sound, mixed = (np.mean([scores[i] for i in ids]) for ids in (range(30), range(30, 60)))
     assert sound > mixed + 60  # a factor of e for each rare word
+
+
+def test_unseen_words_inherit_no_counts(spark):
+    """Made-up words: the unseen ones share the first 20 bits of their hash with the frequent word."""
+    corpus = spark.createDataFrame([(i, "they often go home " * 20) for i in range(200)], "doc_id long, text string")
+    words = ["often", "vozbnv", "hcvcwp", "lsyosk", "qibyrz", "ufiopm"]
+    asked = spark.createDataFrame([(i, f"they {w} go home") for i, w in enumerate(words)], "doc_id long, text string")
+    with Scratch(spark, "test") as scratch:
+        scores = {r.doc_id: r.log_likelihood for r in score_documents(asked, fit_language_model(corpus, scratch)).collect()}
+    assert all(scores[0] > scores[i] + 5 for i in range(1, 6))
