@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from creditlens.llm.pseudo_likelihood import fit_language_model, score_documents
+from creditlens.llm.pseudo_likelihood import fit_language_model, score_documents, shares
 from creditlens.llm.range_join import range_join
 from creditlens.sources.scratch import Scratch
 from tests.llm import plain
@@ -80,3 +80,9 @@ def test_unseen_words_inherit_no_counts(spark):
     with Scratch(spark, "test") as scratch:
         scores = {r.doc_id: r.log_likelihood for r in score_documents(asked, fit_language_model(corpus, scratch)).collect()}
     assert all(scores[0] > scores[i] + 5 for i in range(1, 6))
+
+
+@pytest.mark.parametrize("n", [0, 1, 255, 257, 20_000, 3_000_001])
+def test_every_symbol_is_learnt_once(n):
+    runs = sorted(run for turn in shares(n, 2) for run in turn)
+    assert [a for a, _ in runs] + [n] == [0] * (n > 0) + [b for _, b in runs] + [n] * (n == 0)
