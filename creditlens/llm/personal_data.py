@@ -3,18 +3,21 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers; these
 spans always stay. Other number groups and address-like words become nodes of a
 conditional random field together with them. Neighbours in the text share a
-potential, and so do distant mentions with the same or similar content, such as
-a phone number that appears again without its country code. Loopy message
-passing over all documents of a batch carries the labels along these links; a
-mention that becomes certain enough is added.
+potential. All mentions of a document with the same or similar content, such as
+a phone number that appears again without its country code, share one more node
+if a pattern finds one of them, and that node has the pattern's label. Message passing
+over all documents of a batch carries the labels along these links; a mention
+that becomes certain enough is added.
 
 The field's weights are fitted by pseudo-likelihood on a bounded sample, with
-the patterns' labels as the truth and each mention's neighbours as given.
+the patterns' labels as the truth and each mention's neighbours as given. What
+no pattern finds although one finds the same content elsewhere is not learnt from.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -85,27 +88,22 @@ def _mentions(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, in
     return [(label, s, e, text[s:e].lower() if "@" in text[s:e] else "".join(_DIGITS.findall(text[s:e]))) for label, s, e in sorted(nodes, key=lambda n: (n[1], n[2]))]
 
 
-def _links(nodes: list[tuple[int, int, int, str]]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Neighbours in the text, and consecutive mentions of the same or similar content."""
-    last: dict[str, int] = {}
-    skips = set()
+def _alike(nodes: list[tuple[int, int, int, str]]) -> list[list[int]]:
+    """Mentions of the same or similar content, where there are several."""
+    groups: dict[str, list[int]] = {}
     for i, (_, _, _, content) in enumerate(nodes):
-        similar = content.partition("@")[0] + "@" if "@" in content else "~" + content[-9:] if len(content) >= 9 else content
-        for key in {content, similar}:
-            if key in last:
-                skips.add((last[key], i))
-            last[key] = i
-    return [(i, i + 1) for i in range(len(nodes) - 1)], sorted(skips)
+        groups.setdefault(content.partition("@")[0] + "@" if "@" in content else content[-9:], []).append(i)
+    return [group for group in groups.values() if len(group) > 1]
 
 
 class SkipChainField:
-    """Weights of traits (a row each) and of label pairs on chain and on skip links."""
+    """Weights of traits (a row each) and of label pairs, of neighbours and of a mention and its content."""
 
     def __init__(self, traits: np.ndarray, chain: np.ndarray, skip: np.ndarray):
         self.traits, self.pairs = traits, np.stack([chain, skip])
 
-    def marginals(self, traits: np.ndarray, labels: np.ndarray, links: np.ndarray, kinds: np.ndarray, rounds: int = 12) -> np.ndarray:
-        """Label probabilities of all mentions. Patterns' labels are evidence; messages run both ways on every link."""
+    def marginals(self, traits: np.ndarray, labels: np.ndarray, links: np.ndarray, kinds: np.ndarray, most: int = 1000) -> np.ndarray:
+        """Label probabilities of all nodes. Labels above 0 are evidence; messages run both ways on every link until they settle."""
         own = traits @ self.traits
         own[labels > 0] = -50.0
         own[labels > 0, labels[labels > 0]] = 0.0
@@ -113,36 +111,48 @@ class SkipChainField:
         potential = np.concatenate([self.pairs[kinds], self.pairs[kinds].transpose(0, 2, 1)])
         back = np.roll(np.arange(len(source)), len(links))
         messages = np.zeros((len(source), 5))
-        for _ in range(rounds if len(source) else 0):
+        for _ in range(most if len(source) else 0):  # a field may swing for ever
             belief = own.copy()
             np.add.at(belief, target, messages)
             new = (belief[source] - messages[back])[:, :, None] + potential
             top = new.max(1, keepdims=True)
             new = np.log(np.exp(new - top).sum(1)) + top[:, 0]
-            messages = 0.5 * messages + 0.5 * (new - new.max(1, keepdims=True))
+            change = 0.5 * (new - new.max(1, keepdims=True) - messages)
+            messages = messages + change
+            if np.abs(change).max() < 1e-4:
+                break
         np.add.at(own, target, messages)
         own = np.exp(own - own.max(1, keepdims=True))
         return own / own.sum(1, keepdims=True)
 
 
+def _examples(text: str) -> list[tuple[int, ...]]:
+    """Of every mention whose label is known: label, traits, and how many neighbours and contents have each label."""
+    nodes = _mentions(text, pattern_spans(text))
+    around = np.zeros((len(nodes), 2, 5), int)
+    for i in range(len(nodes) - 1):
+        around[i, 0, nodes[i + 1][0]] += 1
+        around[i + 1, 0, nodes[i][0]] += 1
+    unknown = set()
+    for group in _alike(nodes):
+        found = Counter(nodes[i][0] for i in group)
+        for i in group:
+            others = found - Counter([nodes[i][0]])
+            around[i, 1, max(others, key=lambda label: (label > 0, others[label], label))] = 1
+        if len(found) > 1:
+            unknown.update(i for i in group if not nodes[i][0])
+    return [(node[0], *map(int, _traits(text[node[1] : node[2]])), *near.ravel().tolist()) for i, (node, near) in enumerate(zip(nodes, around)) if i not in unknown]
+
+
 def fit_field(texts: list[str], steps: int = 300) -> SkipChainField:
     """Pseudo-likelihood: every mention's label given its traits and its neighbours' labels."""
-    rows, labels = [], []
-    for text in texts:
-        nodes = _mentions(text, pattern_spans(text))
-        around = np.zeros((len(nodes), 2, 5))
-        for kind, links in enumerate(_links(nodes)):
-            for a, b in links:
-                around[a, kind, nodes[b][0]] += 1
-                around[b, kind, nodes[a][0]] += 1
-        for node, near in zip(nodes, around):
-            rows.append([*_traits(text[node[1] : node[2]]), *near.ravel()])
-            labels.append(node[0])
+    examples = [example for text in texts for example in _examples(text)]
+    rows, labels = [e[1:] for e in examples], [e[0] for e in examples]
     n_traits = len(_traits(""))
     x, y = np.array(rows, float).reshape(-1, n_traits + 10), np.eye(5)[np.array(labels, int)]
     w, speed = np.zeros((n_traits + 10, 5)), np.zeros((n_traits + 10, 5))
-    # two documents' worth of made-up counts say that like mentions are alike, should the sample hold no repeats
-    w[n_traits + 5 :] = 3 * np.eye(5)
+    # made-up counts say that a content has one label, even one that a mention has only once in hundreds, should the sample hold no repeats
+    w[n_traits + 5 :] = 9 * np.eye(5)
     prior = w.copy()
     for _ in range(steps if len(x) else 0):
         p = np.exp(x @ w - (x @ w).max(1, keepdims=True))
@@ -162,12 +172,21 @@ def find_spans(texts: list[str | None], field: SkipChainField, certain: float =
         if base:  # without a pattern's span there is no label to carry on
             nodes = _mentions(text, base)
             if len(nodes) > len(base):
-                for kind, found in enumerate(_links(nodes)):
-                    links += [(a + len(labels), b + len(labels)) for a, b in found]
-                    kinds += [kind] * len(found)
+                first, groups = len(labels), _alike(nodes)
+                links += [(first + n, first + n + 1) for n in range(len(nodes) - 1)]
+                kinds += [0] * (len(nodes) - 1)
                 traits += [_traits(text[s:e]) for _, s, e, _ in nodes]
                 labels += [n[0] for n in nodes]
                 places += [(i, s, e) for _, s, e, _ in nodes]
+                for group in groups:
+                    found = Counter(nodes[n][0] for n in group if nodes[n][0])
+                    if not found:  # saying a number twice does not make it personal
+                        continue
+                    links += [(first + n, len(labels)) for n in group]
+                    kinds += [1] * len(group)
+                    traits.append([0] * len(traits[0]))
+                    labels.append(max(found, key=lambda label: (found[label], label)))
+                    places.append(None)
     if labels:
         labels = np.array(labels)
         p = field.marginals(np.array(traits, float), labels, np.array(links, np.int64).reshape(-1, 2), np.array(kinds, np.int64))

@@ -26,6 +26,20 @@ def test_repeated_mention_gets_the_label():
     assert spans[1:] == [[], []]
 
 
+def test_every_repeat_gets_the_label():
+    """Made-up texts: the field knows order numbers that look like phone numbers, and repeats follow one another or lie far apart."""
+    model = fit_field([f"call +49 30 555{i:05d} now. Order 77 {i % 89 + 10} {i * 7919 % 10**8:08d}, ref 20 {i * 104729 % 10**8:08d}" for i in range(200)])
+    text = "call +49 30 5550 1234. Order 77 12 9876 5432. " + "again 30 5550 1234, ref 31 4444 0000; " * 30
+    found = [(KINDS[k], text[a:b]) for k, a, b, by in find_spans([text], model)[0] if not by]
+    assert found == [("phone", "30 5550 1234")] * 30
+
+
+def test_repeats_alone_are_no_evidence():
+    """Made-up numbers: the 16 digits fail the checksum, however often they come."""
+    model = fit_field([f"card 4111 1111 1111 1111 or joe{i}@example.org, part {9890149938096989 + 10 * i if i % 9 == 0 else i}" for i in range(200)])
+    assert all(by for *_, by in find_spans(["joe@example.org: " + "part 9890149938096989 " * 9], model)[0])
+
+
 def test_masks_in_spark(spark):
     rows = [(1, "mail joe@example.org or joe@example.org"), (2, None), (3, ""), (None, "from 10.0.0.1 é")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
