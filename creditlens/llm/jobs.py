@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm.decontamination import find_passages
+from creditlens.llm.fingerprints import compared_prints, near_prints, print_text
 from creditlens.llm.labelled import held_out
+from creditlens.llm.merkle import folded, merkle_proofs, row_digest, siblings_digest
 from creditlens.llm.near_copies import near_copies
 from creditlens.llm.personal_data import KINDS, fit_personal_data, personal_spans
 from creditlens.llm.pseudo_likelihood import fit_language_model, score_documents
@@ -23,6 +25,7 @@ from creditlens.llm.range_join import range_join
 from creditlens.llm.token_files import read_token_files, write_token_files
 from creditlens.llm.toxicity import fit_toxicity, toxicity_score
 from creditlens.llm.url_rules import judge_urls
+from creditlens.llm.whitening import whiten
 from creditlens.llm.windows import pack_documents
 from creditlens.sources.scratch import Scratch
 from creditlens.sources.tables import read_table
@@ -121,3 +124,42 @@ def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links between embeddings of cosine 0.9 or more, and the groups they form."""
     with Scratch(spark, "embeddings") as scratch:
         return scratch.result(range_join(read_table(spark, tables_dir, "embeddings"), scratch))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four main components of all, scaled to unit variance."""
+    with Scratch(spark, "whitening") as scratch:
+        return scratch.result(whiten(read_table(spark, tables_dir, "embeddings"), scratch))
+
+
+LEAF_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether it exposes a changed text.
+
+    Every second document is checked as if its line breaks had been lost.
+    """
+    documents = read_table(spark, tables_dir, "documents").select(*LEAF_COLUMNS)
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    documents = documents.withColumn("one_line", F.replace("text", F.lit("\n"), F.lit("")))
+    documents = documents.withColumn("changed", F.when(chosen, row_digest([*LEAF_COLUMNS[:-1], "one_line"])))
+    with Scratch(spark, "manifest") as scratch:
+        proofs = merkle_proofs(documents, scratch, LEAF_COLUMNS, "source", "doc_id", keep=["changed"])
+        proofs = proofs.withColumn("folded_root", folded(F.coalesce("kept.changed", "leaf"), F.col("path")))
+        return scratch.result(proofs.select(
+            F.col("id").cast("long").alias("doc_id"), "leaf", folded(F.col("leaf"), F.slice("path", F.lit(1), F.col("height"))).alias("subroot"), "root",
+            siblings_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+        ))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, how it answers to an edit, and for every 50th id how many documents have a near one."""
+    with Scratch(spark, "fingerprints") as scratch:
+        found = scratch.keep(compared_prints(read_table(spark, tables_dir, "documents"), scratch), "found")
+        near = near_prints(found.where("id % 50 = 0"), found)
+        counts = found.where("id % 50 = 0").select("id", "print").distinct().join(near, "print", "left").select("id", "print", F.coalesce("n_near", F.lit(0)).alias("n_near"))
+        return scratch.result(found.join(counts, ["id", "print"], "left").select(
+            F.col("id").alias("doc_id"), "n_chars", "edited_sha256", print_text(F.col("print")).alias("fingerprint"), print_text(F.col("edited_print")).alias("edited_fingerprint"),
+            "near_edited", "near_next", F.col("n_near").cast("long").alias("n_near"),
+        ))

@@ -113,3 +113,32 @@ def embedding_links(rows, cosine: float = 0.9) -> list[tuple]:
         if name is not None:
             least[r] = min(least.get(r, name), name)
     return [(name, int(n), None if name is None else least[r], name is None or name == least[r]) for (name, _), n, r in zip(rows, counts, root)]
+
+
+def digest(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def merkle_tree(leaves: list[str], width: int = 3) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, and of each leaf what lies left and right of it and of its ancestors."""
+    paths: list[list[tuple[str, str]]] = [[] for _ in leaves]
+    nodes = [(leaf, [i]) for i, leaf in enumerate(leaves)]
+    while len(nodes) > 1:
+        above = []
+        for k in range(0, len(nodes), width):
+            run = nodes[k : k + width]
+            for m, (_, below) in enumerate(run):
+                for i in below:
+                    paths[i].append(("".join(d for d, _ in run[:m]), "".join(d for d, _ in run[m + 1 :])))
+            above.append((digest(*[d for d, _ in run]), [i for _, below in run for i in below]))
+        nodes = above
+    return nodes[0][0], paths
+
+
+def whitening(vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows' covariance: its largest eigenvalues and their eigenvectors, a column each."""
+    distinct = np.unique(vectors, axis=0)
+    centred = distinct - distinct.mean(0)
+    values, components = np.linalg.eigh(centred.T @ centred / len(distinct))
+    order = np.argsort(-values)[:most]
+    return values[order], components[:, order]
