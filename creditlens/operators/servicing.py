@@ -8,34 +8,9 @@ from pyspark.sql import functions as F
 from creditlens.operators.current import latest_per_key
 
 
-def latest_reports(updates: DataFrame, usable_only: bool = False) -> DataFrame:
+def latest_reports(updates: DataFrame) -> DataFrame:
     """Per application_id, the report with the greatest period, then reported_at, then update_id."""
-    rows = updates.filter(F.col("loan_status").isNotNull()) if usable_only else updates
-    return latest_per_key(rows, "application_id", ["period", "reported_at", "update_id"])
-
-
-def merge_status(apps: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each current application's loan status refreshed from its latest usable servicer report."""
-    latest = latest_reports(updates, usable_only=True).select(
-        "application_id",
-        F.col("loan_status").alias("_rep_status"),
-        F.col("period").alias("status_period"),
-        F.col("update_id").cast("bigint").alias("update_id"),
-    )
-    j = apps.select("application_id", "loan_status").join(latest, "application_id", "left")
-    has = F.col("status_period").isNotNull()
-    return j.select(
-        F.col("application_id").cast("bigint"),
-        F.when(has, F.col("_rep_status")).otherwise(F.col("loan_status")).cast("int").alias("loan_status"),
-        F.when(has, F.lit("servicer")).otherwise(F.lit("application")).alias("status_source"),
-        "status_period",
-        "update_id",
-    )
-
-
-def unknown_reports(updates: DataFrame, apps: DataFrame) -> DataFrame:
-    """Reports naming an application_id that has no application row (the quarantine)."""
-    return updates.join(apps.select("application_id").distinct(), "application_id", "left_anti")
+    return latest_per_key(updates, "application_id", ["period", "reported_at", "update_id"])
 
 
 def exposure(apps: DataFrame, updates: DataFrame, grade: Column) -> DataFrame:
@@ -45,9 +20,9 @@ def exposure(apps: DataFrame, updates: DataFrame, grade: Column) -> DataFrame:
     defaulted = F.col("loan_status") == 1
     g = j.groupBy("grade").agg(
         F.count(F.lit(1)).cast("bigint").alias("loans"),
-        F.sum("outstanding_balance").alias("balance"),
+        F.coalesce(F.sum("outstanding_balance"), F.lit(0.0)).alias("balance"),
         F.count_if(defaulted).cast("bigint").alias("defaulted_loans"),
-        F.sum(F.when(defaulted, F.col("outstanding_balance"))).alias("defaulted_balance"),
+        F.coalesce(F.sum(F.when(defaulted, F.col("outstanding_balance"))), F.lit(0.0)).alias("defaulted_balance"),
     )
     return g.withColumn(
         "default_share",

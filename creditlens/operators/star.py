@@ -94,16 +94,3 @@ def denormalize(
 
 def rename(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(renames))
-
-
-def first_seen_keys(
-    rows: DataFrame, attrs: Sequence[str], key: str, batch_col: str, id_col: str = "application_id"
-) -> DataFrame:
-    """Stable keys under batch arrivals: a profile's key is the smallest id among the rows of the
-    first batch that carries it, and never changes afterwards.
-
-    Equivalent to appending each batch's new profiles in batch order, computed
-    in one aggregation: the minimum of (batch, id) per profile.
-    """
-    first = rows.groupBy(*attrs).agg(F.min(F.struct(F.col(batch_col).alias("b"), F.col(id_col).alias("i"))).alias("_f"))
-    return first.select(F.col("_f.i").cast("bigint").alias(key), F.col("_f.b").alias("first_batch"), *attrs)

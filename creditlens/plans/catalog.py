@@ -68,7 +68,7 @@ JOBS = {
     "approval_funnel": lend.approval_funnel,
     "approval_rate_gap": lend.approval_rate_gap,
     "fairness_metrics": lend.fairness_metrics,
-    "merge_status_updates": lend.merge_status_updates,
+    "merge_status_updates": ref.merge_status_updates,
     "portfolio_exposure": lend.portfolio_exposure,
     "vintage_default_curve": lend.vintage_default_curve,
     "referential_integrity": lend.referential_integrity,

@@ -11,7 +11,7 @@ from creditlens.operators import decisions as dec
 from creditlens.operators import regional, servicing
 from creditlens.operators.segments import event_rate
 from creditlens.plans.common import applications, current
-from creditlens.sources.tables import TableStore, new_run_id, read_table, table_row_counts as _row_counts, work_root
+from creditlens.sources.tables import read_table, table_row_counts as _row_counts
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,22 +66,6 @@ def fairness_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dec.approval_rates(d, groups, {"age": "25_to_44", "home": "MORTGAGE"})
 
 
-def merge_status_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh each current application's status from its latest usable servicer report.
-
-    Reports for unknown applications are written to a quarantine table, and the
-    refreshed status table is published as a new version (replacing the old
-    one whole); the published table is returned.
-    """
-    apps = applications(spark, tables_dir)
-    updates = read_table(spark, tables_dir, "status_updates")
-    store = TableStore(spark, work_root(spark, "loan_status"))
-    run = new_run_id()
-    store.write(servicing.unknown_reports(updates, apps), "quarantined_status_updates", run)
-    status = servicing.merge_status(current(spark, tables_dir), updates)
-    return store.write(status, "current_loan_status", run)
-
-
 def portfolio_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outstanding balance per grade from each application's latest report, split by default."""
     updates = read_table(spark, tables_dir, "status_updates")

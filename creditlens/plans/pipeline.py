@@ -22,7 +22,8 @@ from creditlens.plans.audit_jobs import code_rules
 from creditlens.plans.common import applications, current_of
 from creditlens.plans.ingest_jobs import ingest
 from creditlens.plans.star_jobs import orphan_keys, publish_star
-from creditlens.sources.tables import TableStore, new_run_id, input_root, read_table, stage, work_root
+from creditlens.sources.inputs import Inputs
+from creditlens.sources.tables import TableStore, new_run_id, read_table, stage, work_root
 
 RISK_DIMENSIONS = ["age_band", "income_band", "home_ownership", "intent", "grade", "prior_default"]
 
@@ -191,8 +192,8 @@ def run_nightly(
 def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the nightly pipeline for this folder of tables and return its table inventory.
 
-    A run that was stopped is continued; its inventory is published last and marks it as finished.
+    A run that was stopped is continued, unless an input file was replaced since; its inventory is published last and marks it as finished.
     """
-    store = TableStore(spark, input_root(spark, "nightly", tables_dir))
+    store = Inputs(spark, "nightly", tables_dir, ["loan_applications", "landing_lines"]).store
     run_id = store.open_run("inventory") or new_run_id()
     return store.write(run_nightly(spark, tables_dir, store.root, run_id), "inventory", run_id)

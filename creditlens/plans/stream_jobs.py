@@ -1,7 +1,8 @@
 """Stream jobs run over the given tables folder until they have caught up with it.
 
 Each job keeps one checkpoint for each input folder under the session's shared
-checkpoint folder, so a later call continues where the last one stopped; the
+checkpoint folder, so a later call continues where the last one stopped, or
+starts anew when an earlier input file was replaced or removed; the
 streaming modules can equally be pointed at a landing folder and left running.
 """
 
@@ -12,40 +13,41 @@ from pyspark.sql import functions as F
 
 from creditlens.operators.current import current_applications
 from creditlens.plans.common import applications
-from creditlens.sources.tables import TableStore, input_root, new_run_id
+from creditlens.sources.inputs import Inputs
+from creditlens.sources.tables import TableStore, new_run_id
 from creditlens.streaming import decisions, landing, scoring, status
 from creditlens.streaming.common import table_stream
 
 SCORING_TRAINED_BEFORE = "2025-01-01"
 
 
-def _place(spark: SparkSession, job: str, tables_dir: str) -> tuple[TableStore, str]:
-    root = input_root(spark, job, tables_dir)
-    return TableStore(spark, root), f"{root}/_checkpoint"
+def _place(spark: SparkSession, job: str, tables_dir: str, table: str) -> tuple[TableStore, str]:
+    store = Inputs(spark, job, tables_dir, [table]).store
+    return store, f"{store.root}/_checkpoint"
 
 
 def stream_approval_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily decision counts from the credit_decisions stream, repeated decision ids counted once."""
-    store, checkpoint = _place(spark, "stream_approval_rates", tables_dir)
+    store, checkpoint = _place(spark, "stream_approval_rates", tables_dir, "credit_decisions")
     out = decisions.run(table_stream(spark, tables_dir, "credit_decisions"), store, checkpoint)
     return out.select("day", "decisions", "approved", "declined", "referred", "other", "approval_share")
 
 
 def stream_status_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly loans and defaults from the servicer report stream, late reports counted in their month."""
-    store, checkpoint = _place(spark, "stream_status_monitor", tables_dir)
+    store, checkpoint = _place(spark, "stream_status_monitor", tables_dir, "status_updates")
     return status.run(table_stream(spark, tables_dir, "status_updates"), store, checkpoint)
 
 
 def stream_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted landing lines, ingested from the landing_lines stream."""
-    store, checkpoint = _place(spark, "stream_landing_ingest", tables_dir)
+    store, checkpoint = _place(spark, "stream_landing_ingest", tables_dir, "landing_lines")
     return landing.run(table_stream(spark, tables_dir, "landing_lines"), store, checkpoint)
 
 
 def stream_application_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest default score of every application, scored from the stream with a model trained beforehand."""
-    store, checkpoint = _place(spark, "stream_application_scoring", tables_dir)
+    store, checkpoint = _place(spark, "stream_application_scoring", tables_dir, "loan_applications")
     if store.path_of("model") is None:
         cur = current_applications(applications(spark, tables_dir))
         history = cur.filter(F.to_date("received_at") < F.lit(SCORING_TRAINED_BEFORE).cast("date"))

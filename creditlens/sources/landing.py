@@ -44,7 +44,7 @@ ACCEPTED_COLUMNS = ["file_name", "line_no", *S.RAW_COLUMNS]
 def split_fields(text: Column) -> Column:
     """CSV fields of a line, with enclosing double quotes removed."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    return F.transform(raw, lambda f: F.regexp_replace(f, r'(?s)\A"(.*)"\z', "$1"))
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:

@@ -85,11 +85,14 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     Used when a job consumes the same expensive intermediate (such as the
     current applications) in several branches: each branch then scans the
     written Parquet files instead of recomputing the shuffle that produced it.
-    The files go to a fresh folder under the shared checkpoint folder.
+    The files go to a fresh folder under the shared checkpoint folder and are
+    removed when the application ends.
     """
     spark = df.sparkSession
     path = f"{work_root(spark, 'stage')}/{label}-{new_run_id()}"
     df.write.mode("errorifexists").parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
 
 
@@ -200,6 +203,11 @@ class TableStore:
         rows = latest.filter(F.col("table_name") == name).select("path").collect()
         return rows[0]["path"] if rows else None
 
+    def find(self, name: str) -> DataFrame | None:
+        """The newest version of a table, or None before it is first published."""
+        path = self.path_of(name)
+        return None if path is None else self.spark.read.parquet(path)
+
     def read(self, name: str, run_id: str | None = None) -> DataFrame:
         path = self.path_of(name, run_id)
         if path is None:
@@ -228,20 +236,17 @@ class TableStore:
             out = out.unionByName(p)
         return out
 
-    def write_epoch(self, df: DataFrame, name: str, epoch_id: int) -> None:
-        """Publish the rows of one stream micro-batch as part of the log ``name``.
+    def append_log(self, df: DataFrame, name: str) -> None:
+        """Add the rows of one stream micro-batch to the log ``name``.
 
-        A replayed epoch (after a restart) publishes a new version of the same
-        epoch, which replaces the earlier one when the log is read, so every
-        micro-batch counts exactly once.
+        A batch that is replayed after a restart is in the log twice, so readers
+        of a log must count a key once.
         """
-        self.write(df, f"{name}/epoch={int(epoch_id):012d}", run_id=name)
+        df.write.mode("append").parquet(f"{self.root}/{name}")
 
     def read_log(self, name: str, schema: T.StructType | str) -> DataFrame:
-        """Union of the newest version of every published epoch of the log ``name``."""
-        latest = self.latest(run_id=name)
-        paths = [] if latest is None else [r.path for r in latest.select("path").collect()]
-        if not paths:
+        """All rows of the log ``name``; none before the first micro-batch."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        if not folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")

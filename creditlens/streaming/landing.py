@@ -2,9 +2,8 @@
 
 Files arrive whole, so each micro-batch holds complete files and is parsed
 exactly as the batch ingest parses them. A line is identified by its file
-name and line number, so a file delivered again counts once. Accepted rows and rejected lines are
-published per micro-batch id; on restart the file source's checkpoint resumes
-after the last committed batch, and a replayed batch replaces its own output.
+name and line number, so a file delivered again, or a micro-batch replayed after
+a restart, counts once. Accepted rows and rejected lines are added to two logs.
 """
 
 from __future__ import annotations
@@ -28,8 +27,8 @@ def run(lines: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     def handle(batch: DataFrame, epoch_id: int) -> None:
         parsed = landing.parse_landing(batch).cache()
         try:
-            store.write_epoch(landing.rejected_rows(parsed), REJECTED, epoch_id)
-            store.write_epoch(landing.accepted_rows(parsed), ACCEPTED, epoch_id)
+            store.append_log(landing.rejected_rows(parsed), REJECTED)
+            store.append_log(landing.accepted_rows(parsed), ACCEPTED)
         finally:
             parsed.unpersist()
 
@@ -40,3 +39,8 @@ def run(lines: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
 def accepted_lines(store: TableStore) -> DataFrame:
     """Accepted rows of every processed micro-batch; a line delivered again in another file copy counts once."""
     return store.read_log(ACCEPTED, ACCEPTED_SCHEMA).dropDuplicates(["file_name", "line_no"])
+
+
+def rejected_lines(store: TableStore) -> DataFrame:
+    """The quarantine: rejected lines of every processed micro-batch, each once."""
+    return store.read_log(REJECTED, REJECTED_SCHEMA).dropDuplicates(["file_name", "line_no"])

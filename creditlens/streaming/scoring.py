@@ -4,8 +4,8 @@ The model is a saved Spark ML ``PipelineModel``: a SQL stage that normalises
 category spellings into indicators and caps numbers to their documented
 ranges, mean imputation of missing numbers, and a logistic regression. Every
 row therefore gets a score, whatever its NULL or invalid values. Each
-micro-batch's scores are published per batch id; the result keeps, per
-application, the score of its latest received row.
+micro-batch's scores are added to a log; the result keeps, per application, the
+score of its latest received row.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ def run(applications: DataFrame, model_path: str, store: TableStore, checkpoint:
     model = PipelineModel.load(model_path)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        store.write_epoch(probabilities(model, batch), LOG, epoch_id)
+        store.append_log(probabilities(model, batch), LOG)
 
     run_until_caught_up(applications, checkpoint, "append", handle, "application_scoring")
     return latest_scores(store.read_log(LOG, LOG_SCHEMA))

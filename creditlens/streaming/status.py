@@ -2,9 +2,9 @@
 
 State per (period, application_id) keeps the deciding report (greatest
 reported_at, then update_id), so a late report replaces an earlier decision of
-its own period. Each micro-batch publishes the changed deciding reports to an
-epoch log; the monthly figures are a grouped aggregate over the latest
-deciding report of each key in that log.
+its own period. Each micro-batch adds the changed deciding reports to a log;
+the monthly figures are a grouped aggregate over the latest deciding report of
+each key in that log.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def monthly_figures(log: DataFrame) -> DataFrame:
 
 def run(updates: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        store.write_epoch(batch, LOG, epoch_id)
+        store.append_log(batch, LOG)
 
     run_until_caught_up(deciding_reports(updates), checkpoint, "update", handle, "status_monitor")
     return monthly_figures(store.read_log(LOG, LOG_SCHEMA))

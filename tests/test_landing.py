@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from creditlens.sources import landing
 
 HEADER = ",".join(
@@ -87,3 +90,9 @@ def test_long_fields_and_line_ends(spark):
     accepted = {r.line_no: r for r in landing.accepted_rows(landing.parse_landing(lines_df(spark, rows))).collect()}
     assert set(accepted) == {2, 3}
     assert accepted[2].person_home_ownership == "x" * 1_000_000 and len(accepted[3].person_home_ownership) == 900_000
+
+
+@pytest.mark.parametrize("inner", ["a\rb", "a\u0085b", "a\u2028b", "a\nb", "", 'a""b', "a,b"])
+def test_enclosing_quotes_go_whatever_they_enclose(spark, inner):
+    rows = spark.createDataFrame([(f'1,"{inner}",2',)], "line string")
+    assert rows.select(landing.split_fields(F.col("line"))).first()[0] == ["1", inner, "2"]

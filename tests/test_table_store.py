@@ -28,10 +28,9 @@ def test_publication_rules(spark):
     assert sorted((r.table_name, r.n_rows) for r in store.inventory("r1").collect()) == [("facts", 3)]
 
 
-def test_epoch_log_replaces_a_replayed_epoch(spark):
+def test_log_keeps_all_batches(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
-    store.write_epoch(spark.range(0, 3), "log", 0)
-    store.write_epoch(spark.range(3, 5), "log", 1)
-    # Epoch 1 replayed after a restart publishes again; only its newest copy is read.
-    store.write_epoch(spark.range(3, 5), "log", 1)
-    assert sorted(r.id for r in store.read_log("log", "id bigint").collect()) == [0, 1, 2, 3, 4]
+    assert store.read_log("scores", "a int").collect() == []
+    for batch in (range(3), range(3, 5)):
+        store.append_log(spark.createDataFrame([(i,) for i in batch], "a int"), "scores")
+    assert sorted(r.a for r in store.read_log("scores", "a int").collect()) == [0, 1, 2, 3, 4]
