@@ -50,23 +50,27 @@ def approval_funnel(apps: DataFrame, summary: DataFrame, grade: Column) -> DataF
     )
 
 
-def approval_rates(decided: DataFrame, groups: Mapping[str, Column], references: Mapping[str, str]) -> DataFrame:
+def approval_rates(
+    decided: DataFrame, groups: Mapping[str, Column], references: Mapping[str, str], also: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Per (attribute, group): decided, approval_rate, disparate_impact, good_rate, equal_opportunity_diff.
 
     ``decided`` has one row per application with a final decision and columns
     ``approved`` (0/1) and ``good`` (1 when loan_status = 0). ``groups`` maps
     each attribute to a group-label expression (NULL leaves the row out of that
     attribute), and ``references`` names the reference group of each attribute.
+    ``also`` adds further aggregates of each group.
     """
     pairs = [
         F.struct(F.lit(attr).alias("attribute"), label.cast("string").alias("group_value"))
         for attr, label in groups.items()
     ]
-    long_df = decided.select(F.explode(F.array(*pairs)).alias("p"), "approved", "good").select("p.*", "approved", "good")
+    long_df = decided.select("*", F.inline(F.array(*pairs)))
     g = long_df.filter(F.col("group_value").isNotNull()).groupBy("attribute", "group_value").agg(
         F.count(F.lit(1)).cast("bigint").alias("decided"),
         F.avg("approved").alias("approval_rate"),
         F.avg(F.when(F.col("good") == 1, F.col("approved"))).alias("good_rate"),
+        *[value.alias(name) for name, value in (also or {}).items()],
     )
     ref = F.create_map(*[x for k, v in references.items() for x in (F.lit(k), F.lit(v))])
     per_attr = Window.partitionBy("attribute")
@@ -81,5 +85,6 @@ def approval_rates(decided: DataFrame, groups: Mapping[str, Column], references:
         F.try_divide(F.col("approval_rate"), F.when(ref_rate != 0, ref_rate)).alias("disparate_impact"),
         "good_rate",
         (F.col("good_rate") - ref_good).alias("equal_opportunity_diff"),
+        *(also or {}),
     )
 

@@ -8,9 +8,12 @@ fitted model's ``transform``. Evaluation is exact and distributed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassificationModel,
@@ -104,18 +107,74 @@ def fit_logistic(train: DataFrame, max_iter: int = S.MAX_ITER) -> LogisticRegres
     return lr.fit(with_vector(train).select("fv", "label"))
 
 
-def fit_forest(train: DataFrame, seed: int = S.SPLIT_SEED, partitions: int = 64) -> RandomForestClassificationModel:
-    """Random forest on the same features.
+def _in_key_order(train: DataFrame, partitions: int = 64) -> DataFrame:
+    """Rows dealt by key into a fixed number of partitions and put in key order there.
 
-    Rows are dealt by key into a fixed number of partitions and put in key
-    order there, so training repeats exactly however the files are split.
+    Training then repeats however the files are split.
     """
+    ordered = with_vector(train).select("application_id", "fv", "label")
+    return ordered.repartition(partitions, "application_id").sortWithinPartitions("application_id")
+
+
+def fit_forest(train: DataFrame, seed: int = S.SPLIT_SEED) -> RandomForestClassificationModel:
+    """Random forest on the same features."""
     rf = RandomForestClassifier(
         featuresCol="fv", labelCol="label", numTrees=60, maxDepth=8, seed=seed, subsamplingRate=1.0
     )
-    ordered = with_vector(train).select("application_id", "fv", "label")
-    ordered = ordered.repartition(partitions, "application_id").sortWithinPartitions("application_id")
-    return rf.fit(ordered)
+    return rf.fit(_in_key_order(train))
+
+
+def fit_boosted(train: DataFrame, seed: int = S.SPLIT_SEED) -> GBTClassificationModel:
+    """Gradient-boosted trees on the same features."""
+    boosted = GBTClassifier(featuresCol="fv", labelCol="label", maxIter=25, maxDepth=4, stepSize=0.2, seed=seed)
+    return boosted.fit(_in_key_order(train))
+
+
+class LinearModel(NamedTuple):
+    """Coefficients of a logistic model, one for each feature, and its intercept."""
+
+    coefficients: list[float]
+    intercept: float
+
+    def margin(self, features: str = "features") -> Column:
+        return linear_margin(F.col(features), F.array(*map(F.lit, self.coefficients)), F.lit(self.intercept))
+
+
+def has_both_classes(rows: DataFrame) -> bool:
+    return rows.select("label").distinct().count() > 1
+
+
+def fit_linear(train: DataFrame, n_features: int = len(S.FEATURE_NAMES)) -> LinearModel:
+    """The logistic regression of :func:`fit_logistic`; all zero when the rows lack a class, as there is nothing to tell apart."""
+    if not has_both_classes(train):
+        return LinearModel([0.0] * n_features, 0.0)
+    model = fit_logistic(train)
+    return LinearModel([float(c) for c in model.coefficients.toArray()], float(model.intercept))
+
+
+def linear_margin(features: Column, coefficients: Column, intercept: Column) -> Column:
+    return F.aggregate(F.zip_with(features, coefficients, lambda x, c: x * c), intercept, lambda a, b: a + b)
+
+
+def logistic(margin: str | Column) -> Column:
+    margin = F.col(margin) if isinstance(margin, str) else margin
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def explained(frame: DataFrame, model: LinearModel, attributes: Mapping[str, Sequence[str]], reasons: int = 3) -> DataFrame:
+    """Margin and probability of every row, what each attribute adds to the margin, and the main adverse reasons.
+
+    An attribute adds its features' distance from their training means, times
+    their coefficients: nothing for the average applicant.
+    """
+    names = S.FEATURE_NAMES
+    means = frame.where("in_train").agg(*[F.avg(F.col("features")[i]) for i in range(len(names))]).first()
+    part = lambda i: F.lit(model.coefficients[i]) * (F.col("features")[i] - F.lit(means[i] or 0.0))
+    adds = {a: sum((part(names.index(f)) for f in features), F.lit(0.0)) for a, features in attributes.items()}
+    out = frame.select("*", model.margin().alias("margin"), F.array(*adds.values()).alias("contributions"))
+    ranked = F.array_sort(F.array(*[F.struct((-out["contributions"][i]).alias("less"), F.lit(a).alias("name")) for i, a in enumerate(adds)]))
+    adverse = F.slice(F.filter(ranked, lambda r: r["less"] < 0), 1, reasons)
+    return out.withColumn("probability", logistic("margin")).withColumn("main_reasons", F.transform(adverse, lambda r: r["name"]))
 
 
 def score(model, df: DataFrame) -> DataFrame:

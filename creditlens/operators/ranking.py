@@ -124,23 +124,27 @@ def exact_quantiles(
     )
 
 
-def exact_auc(df: DataFrame, score: str | Column, label: str | Column, buckets: int | None = None) -> DataFrame:
-    """One row (n_pos, n_neg, auc): P(score of a positive > score of a negative), ties one half.
+def exact_auc(
+    df: DataFrame, score: str | Column, label: str | Column, buckets: int | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """(n_pos, n_neg, auc) of all rows, or of each group: P(score of a positive > score of a negative), ties one half.
 
-    Exact (no binning). ``auc`` is NULL when either class is empty.
+    Exact (no binning). ``auc`` is NULL when either class is empty. The columns
+    in ``by`` name the groups and are never NULL.
     """
     s = F.col(score) if isinstance(score, str) else score
     y = F.col(label) if isinstance(label, str) else label
-    per_score = df.select(s.alias("_s"), y.alias("_y")).groupBy("_s").agg(
+    per_score = df.select(*by, s.alias("_s"), y.alias("_y")).groupBy(*by, "_s").agg(
         F.count_if(F.col("_y") == 1).alias("pos"), F.count_if(F.col("_y") == 0).alias("neg")
     )
-    ranked = prefix_sums(per_score, [], "_s", ["neg"], buckets)
-    wins = ranked.agg(
+    ranked = prefix_sums(per_score, by, "_s", ["neg"], buckets)
+    wins = ranked.groupBy(*by).agg(
         F.sum("pos").alias("n_pos"),
         F.sum("neg").alias("n_neg"),
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") * F.lit(0.5))).alias("_wins"),
     )
     return wins.select(
+        *by,
         F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
         F.when(
@@ -148,3 +152,17 @@ def exact_auc(df: DataFrame, score: str | Column, label: str | Column, buckets:
             F.col("_wins") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")),
         ).alias("auc"),
     )
+
+
+def cut_points(long_values: DataFrame, part_col: str, value_col: str, parts: int = 10) -> DataFrame:
+    """(part, cuts): the smallest values with at least 1/parts, 2/parts, ... of a part's values at or below them, each once.
+
+    NULL values are ignored; a part without any value has no row.
+    """
+    counts = long_values.where(F.col(value_col).isNotNull()).groupBy(part_col, value_col).agg(F.count(F.lit(1)).alias("cnt"))
+    ranked = prefix_sums(counts, [part_col], value_col, ["cnt"])
+    sizes = F.broadcast(ranked.groupBy(part_col).agg(F.sum("cnt").alias("_n")))  # one row a part
+    up_to = (F.col("cnt_before") + F.col("cnt")) * parts
+    # the first shares that this value reaches and the value before it does not
+    reached = F.least(F.floor(up_to / F.col("_n")), F.lit(parts - 1)) > F.floor(F.col("cnt_before") * parts / F.col("_n"))
+    return ranked.join(sizes, part_col).where(reached).groupBy(part_col).agg(F.sort_array(F.collect_list(value_col)).alias("cuts"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from creditlens.plans import analysis_jobs as ana
 from creditlens.plans import building_blocks as blk
 from creditlens.plans import audit_jobs as aud
+from creditlens.plans import history_jobs as hist
 from creditlens.plans import ingest_jobs as ing
 from creditlens.plans import lending_jobs as lend
 from creditlens.plans import model_jobs as mdl
@@ -13,6 +14,7 @@ from creditlens.plans import refresh_jobs as ref
 from creditlens.plans import segment_reports as seg
 from creditlens.plans import stream_jobs as strm
 from creditlens.plans import star_jobs as st
+from creditlens.plans import validation_jobs as val
 
 JOBS = {
     "default_rate_by_grade": seg.default_rate_by_grade,
@@ -112,4 +114,16 @@ JOBS = {
     "default_rate_by_region": seg.default_rate_by_region,
     "interest_by_grade": seg.interest_by_grade,
     "approval_by_grade_and_age": lend.approval_by_grade_and_age,
+    "applicant_track_record": hist.applicant_track_record,
+    "application_versions": hist.application_versions,
+    "delinquency_roll_rates": hist.delinquency_roll_rates,
+    "payment_seasonality": hist.payment_seasonality,
+    "expected_losses": hist.expected_losses,
+    "portfolio_history": hist.portfolio_history,
+    "champion_model": val.champion_model,
+    "model_backtest": val.model_backtest,
+    "explained_scores": val.explained_scores,
+    "model_fairness": val.model_fairness,
+    "group_disparity_tests": val.group_disparity_tests,
+    "model_against_underwriting": val.model_against_underwriting,
 }

@@ -153,6 +153,21 @@ FEATURE_NAMES = [
     "loan_percent_income",
 ]
 
+# The model features that each attribute of an application is encoded in.
+ATTRIBUTE_FEATURES = {
+    "person_age": ["person_age"],
+    "person_income": ["person_income"],
+    "person_emp_length": ["person_emp_length"],
+    "cb_person_cred_hist_length": ["cb_person_cred_hist_length"],
+    "cb_person_default_on_file": ["prior_default"],
+    "person_home_ownership": ["home_mortgage", "home_own", "home_rent"],
+    "loan_intent": [f for f in FEATURE_NAMES if f.startswith("intent_")],
+    "loan_grade": ["grade"],
+    "loan_amnt": ["loan_amnt"],
+    "loan_int_rate": ["loan_int_rate"],
+    "loan_percent_income": ["loan_percent_income"],
+}
+
 # Repeatable train/held-out split: MD5 of '<seed>:<application_id>'.
 SPLIT_SEED = 42
 TRAIN_PERCENT = 70
