@@ -166,27 +166,47 @@ class ItemAutomaton:
         yield from ((text, runs, items) for text, (runs, items) in found.items())
 
 
-def _searched(automaton, keep_text: bool):
+def _searched(automaton, keep_text: bool, most: float | None = None):
     def run(batches):
-        """(..., text, n_words, hits, items) -> the same with this automaton's hits; without the text unless it is kept."""
+        """(..., text, n_words, hits, items) -> the same with this automaton's hits; without the text unless it is kept.
+
+        With ``most`` only the first column and the text stay, the hits cut out
+        of it; texts of which more than that share is hit go.
+        """
         for batch in batches:
             texts = batch.column(batch.num_columns - 4)
             for start, end, data, offsets in text_blocks(texts):
                 words, opens, closes, first = words_of(data, offsets)
                 hits, items = (batch.column(batch.num_columns - k).slice(start, end - start).to_pylist() for k in (2, 1))
+                hits = [runs and [tuple(run.values()) for run in runs] for runs in hits]
                 for text, runs, found in automaton.value.search(words, first):
                     base = offsets[text]
                     spans_ = [(int(a - first[text]), int(b - first[text]), int(opens[a] - base), int(closes[b - 1] - base)) for a, b in runs]
-                    hits[text] = _united((hits[text] and [tuple(h.values()) for h in hits[text]] or []) + spans_)
+                    hits[text] = _united((hits[text] or []) + spans_)
                     items[text] = sorted({*(items[text] or []), *(i for i in found if i is not None)})
+                if most is not None:
+                    yield _cut(batch.slice(start, end - start), hits, np.diff(first), most)
+                    continue
                 kept = [c.slice(start, end - start) for c in batch.columns[: -3 if keep_text else -4]]
-                struct = pa.array([h and [dict(zip(("start", "end", "first", "last"), x)) if isinstance(x, tuple) else x for x in h] for h in hits], batch.schema.field("hits").type)
+                struct = pa.array([h and [dict(zip(("start", "end", "first", "last"), run)) for run in h] for h in hits], batch.schema.field("hits").type)
                 names = [n for i, n in enumerate(batch.schema.names) if keep_text or i != batch.num_columns - 4]
                 yield pa.RecordBatch.from_arrays([*kept, pa.array(np.diff(first)), struct, pa.array(items, pa.list_(pa.int64()))], names=names)
 
     return run
 
 
+def _cut(batch: pa.RecordBatch, hits: list, n_words: np.ndarray, most: float) -> pa.RecordBatch:
+    """(document, text) without the hit stretches, and without the rows of which more than ``most`` is hit."""
+    texts, kept = batch.column(1).to_pylist(), np.ones(len(hits), bool)
+    for i, runs in enumerate(hits):
+        if runs:
+            kept[i] = sum(run[1] - run[0] for run in runs) <= most * n_words[i]
+            raw, ends = texts[i].encode(), [0, *(run[3] for run in runs)]
+            texts[i] = b"".join(raw[a:b] for a, b in zip(ends, [*(run[2] for run in runs), len(raw)])).decode()
+    rows = pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, batch.column(1).type)], names=batch.schema.names[:2])
+    return rows.filter(pa.array(kept))
+
+
 def _united(runs: list[tuple]) -> list[tuple]:
     out: list[tuple] = []
     for a in sorted(runs):
@@ -197,18 +217,8 @@ def _united(runs: list[tuple]) -> list[tuple]:
     return out
 
 
-def find_passages(
-    documents: DataFrame, benchmark: DataFrame, scratch: Scratch, window: int = 10, text_column: str = "text", item_column: str = "item_id", item_words: int = ITEM_WORDS, keep_text: bool = True
-) -> DataFrame:
-    """``document`` (all columns but the text), text if it is kept, n_words, hits, items.
-
-    ``hits`` are the hit stretches of a document in order: start and end in
-    words, first and last in bytes of its UTF-8 text; null when there are none.
-    ``items`` are the ids of the items with an occurring window, ascending.
-    Null and empty texts have no words; items without words match nothing; an
-    item without an id marks words but is not named. Documents may have columns
-    of any name, as they stay in a column of their own.
-    """
+def _each_automaton(documents: DataFrame, benchmark: DataFrame, scratch: Scratch, window: int, text_column: str, item_column: str, item_words: int, last):
+    """Applies the automata of all items one after another; ``last`` turns the final one into the result."""
     spark = documents.sparkSession
     items = benchmark.select(F.col(item_column).cast("long"), F.col("text")).where("text is not null")
     out = documents.select(
@@ -216,40 +226,45 @@ def find_passages(
         F.lit(None).cast("long").alias("n_words"), F.lit(None).cast(HITS).alias("hits"), F.lit(None).cast("array<long>").alias("items"),
     )
     held, size, parts = [], 0, 0
-
-    def apply(df: DataFrame, keep: bool) -> DataFrame:
-        automaton = spark.sparkContext.broadcast(ItemAutomaton(held, window))
-        schema = df.schema if keep else df.drop("text").schema
-        return df.mapInArrow(_searched(automaton, keep), schema)
-
+    automaton = lambda: spark.sparkContext.broadcast(ItemAutomaton(held, window))
     # a streamed read: the driver holds the hashed words of one automaton at a time
     for item, text in items.toLocalIterator():
         raw = np.frombuffer(text.encode(), np.uint8)
         words = words_of(raw, np.array([0, len(raw)]))[0]
         if held and size + len(words) > item_words:
             parts += 1
-            out, held, size = scratch.keep(apply(out, True), f"passages-{parts}"), [], 0
+            out, held, size = scratch.keep(out.mapInArrow(_searched(automaton(), True), out.schema), f"passages-{parts}"), [], 0
         held.append((item, words))
         size += len(words)
-    return apply(out, keep_text)
+    return last(out, automaton())
+
+
+def find_passages(
+    documents: DataFrame, benchmark: DataFrame, scratch: Scratch, window: int = 10, text_column: str = "text", item_column: str = "item_id", item_words: int = ITEM_WORDS, keep_text: bool = True
+) -> DataFrame:
+    """``document`` (all columns but the text), text if it is kept, n_words, hits, items.
 
+    ``hits`` are the hit stretches of a document in order: start and end in
+    words, first and last in bytes of its UTF-8 text; null when there are none.
+    ``items`` are the ids of the items with an occurring window, ascending.
+    Null and empty texts have no words; items without words match nothing; an
+    item without an id marks words but is not named. Rows that repeat an id, or
+    have none, are searched like any other. Documents may have columns of any
+    name, as they stay in a column of their own.
+    """
+    last = lambda rows, automaton: rows.mapInArrow(_searched(automaton, keep_text), rows.schema if keep_text else rows.drop("text").schema)
+    return _each_automaton(documents, benchmark, scratch, window, text_column, item_column, item_words, last)
 
-def remove_passages(found: DataFrame, most: float = 0.5, text_column: str = "text") -> DataFrame:
-    """The documents with the hit stretches cut out of their texts, without those of which more than the share ``most`` is hit."""
 
-    @F.pandas_udf("string")
-    def cut(texts, hits):
-        def one(text, runs):
-            if text is None or runs is None:
-                return text
-            raw, at, kept = text.encode(), 0, []
-            for run in runs:
-                kept.append(raw[at : run["first"]])
-                at = run["last"]
-            return b"".join([*kept, raw[at:]]).decode()
+def remove_passages(
+    documents: DataFrame, benchmark: DataFrame, scratch: Scratch, most: float = 0.5, window: int = 10, text_column: str = "text", item_column: str = "item_id", item_words: int = ITEM_WORDS
+) -> DataFrame:
+    """The documents with all benchmark passages cut out of their texts, without those of which more than the share ``most`` is hit.
 
-        return texts.combine(hits, one)
+    A text is searched and cut in the same step, so a task has one Python worker.
+    """
+    def final(rows: DataFrame, automaton) -> DataFrame:
+        return rows.mapInArrow(_searched(automaton, False, most), rows.select("document", "text").schema)
 
-    hit = F.coalesce(F.aggregate("hits", F.lit(0).cast("long"), lambda a, h: a + h["end"] - h["start"]), F.lit(0))
-    kept = found.where(hit <= most * F.coalesce("n_words", F.lit(0)))
-    return kept.select("document.*", cut("text", "hits").alias(text_column))
+    cut = _each_automaton(documents, benchmark, scratch, window, text_column, item_column, item_words, final)
+    return cut.select("document.*", F.col("text").alias(text_column))

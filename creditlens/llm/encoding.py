@@ -6,7 +6,8 @@ and an ASCII character that is none, and before white space that follows
 something else. Texts are cut at those places, each distinct piece is encoded
 once by the ``tokenizers`` library, and the ids are put together again. The
 result is the library's own encoding of the whole text, at a fraction of the
-time; text that spells a special token stays ordinary text.
+time. A text that spells one of the tokenizer's special tokens is encoded by the
+library as a whole.
 """
 
 from __future__ import annotations
@@ -45,7 +46,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        #: What special tokens look like in a text.
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         letters = "".join(map(chr, range(ord("a"), ord("z") + 1)))
         same = lambda a, b: self.tokenizer.encode(a, add_special_tokens=False).ids == self.tokenizer.encode(b, add_special_tokens=False).ids
         #: Whether the tokenizer ignores case and white space, so that more pieces are alike.
@@ -63,7 +65,19 @@ class Encoder:
         """Yields runs of whole texts: first, end, ids of all, offsets of each text's ids."""
         for first, end, data, offsets in text_blocks(column):
             ids, bounds = self._encode(data, offsets)
-            yield first, end, ids, bounds
+            yield first, end, *self._with_special(data, offsets, ids, bounds)
+
+    def _with_special(self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and bounds, with those texts encoded anew that may hold a special token."""
+        low = LOWER[data].tobytes()
+        marked = {i for token in self.special if token in low for i in range(len(offsets) - 1) if token in low[offsets[i] : offsets[i + 1]]}
+        if not marked:
+            return ids, bounds
+        parts = [
+            np.array(self.tokenizer.encode(data[offsets[i] : offsets[i + 1]].tobytes().decode(), add_special_tokens=False).ids, np.uint32) if i in marked else ids[a:b]
+            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]))
+        ]
+        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
     def _encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):

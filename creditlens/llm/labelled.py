@@ -22,4 +22,4 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
     known = known.agg(F.min(label).alias("label"), F.max(label).alias("other")).where("label = other")
     chosen = known.select(F.col(id_column).alias("id"), "label").orderBy(F.xxhash64("id"), "id").limit(most)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return texts.join(chosen, "id").select("id", "text", F.col("label").cast("int").alias("label"))
+    return texts.join(F.broadcast(chosen), "id").select("id", "text", F.col("label").cast("int").alias("label"))

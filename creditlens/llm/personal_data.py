@@ -145,9 +145,13 @@ def _examples(text: str) -> list[tuple[int, ...]]:
 
 
 def fit_field(texts: list[str], steps: int = 300) -> SkipChainField:
-    """Pseudo-likelihood: every mention's label given its traits and its neighbours' labels."""
-    examples = [example for text in texts for example in _examples(text)]
-    rows, labels = [e[1:] for e in examples], [e[0] for e in examples]
+    """The field of the given texts' mentions."""
+    return fit_examples(Counter(example for text in texts for example in _examples(text)), steps)
+
+
+def fit_examples(examples: dict[tuple[int, ...], int], steps: int = 300) -> SkipChainField:
+    """Pseudo-likelihood: every mention's label given its traits and its neighbours' labels; equal examples count together."""
+    rows, labels, weight = [e[1:] for e in examples], [e[0] for e in examples], np.array([*examples.values()], float)
     n_traits = len(_traits(""))
     x, y = np.array(rows, float).reshape(-1, n_traits + 10), np.eye(5)[np.array(labels, int)]
     w, speed = np.zeros((n_traits + 10, 5)), np.zeros((n_traits + 10, 5))
@@ -157,7 +161,7 @@ def fit_field(texts: list[str], steps: int = 300) -> SkipChainField:
     for _ in range(steps if len(x) else 0):
         p = np.exp(x @ w - (x @ w).max(1, keepdims=True))
         p /= p.sum(1, keepdims=True)
-        speed = 0.9 * speed + x.T @ (y - p) / len(x) - 0.003 * (w - prior)
+        speed = 0.9 * speed + x.T @ (weight[:, None] * (y - p)) / weight.sum() - 0.003 * (w - prior)
         w += 0.3 * speed
     chain, skip = w[n_traits : n_traits + 5], w[n_traits + 5 :]
     return SkipChainField(w[:n_traits], (chain + chain.T) / 2, (skip + skip.T) / 2)
@@ -197,13 +201,22 @@ def find_spans(texts: list[str | None], field: SkipChainField, certain: float =
 
 
 def fit_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", most: int = SAMPLE) -> SkipChainField:
-    """Weights from at most ``most`` documents with a digit or an @, in the order of their ids' hash."""
-    chosen = documents.where(F.col(text_column).rlike("[0-9@]")).select(F.xxhash64(id_column).alias("mark"), F.col(id_column).alias("id"))
-    chosen = chosen.orderBy("mark", "id").limit(most).select("id").distinct()
-    around = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(chosen, "id")
-    # only the surroundings of digits and @ matter, which bounds what the driver gets of a long text
-    pieces = F.slice(F.regexp_extract_all("text", F.lit(r"([^\n]{0,40}[0-9@][^\n]{0,80})")), 1, 200)
-    return fit_field([r.text for r in around.select("id", F.array_join(pieces, "\n").alias("text")).orderBy("id", "text").collect()])
+    """Weights from the whole texts of at most ``most`` documents with a digit or an @, in the order of their ids' hash.
+
+    The tasks turn each mention into a row of small numbers; the driver gets the
+    different rows and how often each occurs.
+    """
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(F.col("text").rlike("[0-9@]"))
+    chosen = texts.select(F.xxhash64("id").alias("mark"), "id").orderBy("mark", "id").limit(most).select("id").distinct()
+
+    def examples(batches):
+        for batch in batches:
+            found = Counter(example for text in batch.column(0).to_pylist() for example in _examples(text))
+            yield pa.RecordBatch.from_pydict({"example": [*map(list, found)], "n": [*found.values()]}, pa.schema([("example", pa.list_(pa.int64())), ("n", pa.int64())]))
+
+    rows = texts.join(F.broadcast(chosen), "id").select("text").mapInArrow(examples, "example array<long>, n long")
+    counted = rows.groupBy("example").agg(F.sum("n").alias("n")).orderBy("example").collect()
+    return fit_examples({tuple(r.example): r.n for r in counted})
 
 
 SPANS = "array<struct<kind:string,start:long,end:long,by_pattern:boolean>>"
@@ -223,21 +236,23 @@ def personal_spans(field: SkipChainField, text: Column | str) -> Column:
     return find(text)
 
 
-def mask_spans(text: Column | str, spans: Column | str) -> Column:
+def masked_text(field: SkipChainField, text: Column | str) -> Column:
     """The text with every span replaced by its kind in angle brackets; spans that overlap become one, named for the first."""
 
-    @F.pandas_udf("string")
-    def mask(texts, spans):
-        def one(text, found):
-            if text is None or found is None or not len(found):
-                return text
-            out, at = [], 0
-            for s in sorted(found, key=lambda s: (s["start"], -s["end"])):
-                if s["start"] >= at:
-                    out += [text[at : s["start"]], f"<{s['kind']}>"]
-                at = max(at, s["end"])
-            return "".join([*out, text[at:]])
-
-        return texts.combine(spans, one)
-
-    return mask(text, spans)
+    def mask(text: str | None, found: list[tuple[int, int, int, bool]]) -> str | None:
+        out, at = [], 0
+        for kind, start, end, _ in sorted(found, key=lambda s: (s[1], -s[2])):
+            if start >= at:
+                out += [text[at:start], f"<{KINDS[kind]}>"]
+            at = max(at, end)
+        return "".join([*out, text[at:]]) if out else text
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array) -> pa.Array:
+        out = []
+        for low in range(0, len(texts), 512):
+            some = texts.slice(low, 512).to_pylist()
+            out += map(mask, some, find_spans(some, field))
+        return pa.array(out, pa.string())
+
+    return masked(text)

@@ -3,9 +3,10 @@
 Texts are read as symbols: frequent words are symbols of their own, and all
 other words are spelt in pieces of at most four bytes. Every single byte is a
 piece, so any text can be spelt. Which words and pieces are symbols follows
-from their counts over the whole corpus, and a larger corpus has more of them.
-Every symbol is predicted from the three on either side of it, first its class
-and then its place there, and a document's score is the sum of the
+from their counts over the whole corpus; a larger corpus has more of them, up to
+64,000, and spells the rest.
+Every symbol is predicted from the three on either side of it, branch by branch
+down a tree of three levels, and a document's score is the sum of the
 log-probabilities.
 
 Training is data-parallel over all documents: in each round every task starts
@@ -28,9 +29,9 @@ from creditlens.llm.bytetext import LOWER, SPACE, span_hashes, spans, text_block
 from creditlens.sources.scratch import Scratch
 
 PIECES = [4, 2, 1]  # bytes
-FEWEST, MOST = 64, 256  # classes, and symbols in each
+DEPTH, FEWEST, MOST = 3, 16, 40  # levels of the tree of symbols, branches of each node
 SIDE, HIDDEN = 3, 32
-RUN = 8192  # symbols learnt from or scored at once
+RUN = 32768  # symbols learnt from or scored at once
 ROUNDS = 2
 AVERAGED = 32
 
@@ -79,13 +80,13 @@ class Vocabulary:
     counts: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, counts: np.ndarray, classes: int) -> "Vocabulary":
+    def of(cls, keys: np.ndarray, counts: np.ndarray, branches: int) -> "Vocabulary":
         """All single bytes and the given keys, the most frequent first."""
         other = ~np.isin(keys, BYTES)
         keys = np.concatenate([keys[other], BYTES])
         counts = np.concatenate([counts[other], np.full(len(BYTES), 0.5)])
         by_count = np.lexsort([keys, -counts])
-        keys, every = keys[by_count], np.zeros(classes**2)
+        keys, every = keys[by_count], np.zeros(branches**DEPTH)
         every[: len(keys)] = counts[by_count]
         order = np.argsort(keys)
         return cls(keys[order], order.astype(np.int32), every)
@@ -109,30 +110,32 @@ class Vocabulary:
 
 
 class Network:
-    """Weighted embeddings of the symbols around, tanh, softmax over the classes and over the symbols of one.
+    """Weighted embeddings of the symbols around, tanh, and a softmax over the branches at each level of the symbols' tree.
 
-    All weights are rows of one table. The last hidden unit is always 1, so the
-    last column holds the levels.
+    A symbol's number in base ``branches`` is its path through the tree. All
+    weights are rows of one table. The last hidden unit is always 1, so the last
+    column holds the levels.
     """
 
-    def __init__(self, classes: int, weights: np.ndarray):
-        n = classes**2
-        self.classes, self.gap, self.weights = classes, n, np.array(weights, np.float32).reshape(-1, HIDDEN + 1)
+    def __init__(self, branches: int, weights: np.ndarray):
+        n = branches**DEPTH
+        self.branches, self.gap, self.weights = branches, n, np.array(weights, np.float32).reshape(-1, HIDDEN + 1)
         self.speed = np.full_like(self.weights, 0.1)
         self.touched = np.zeros(len(self.weights))
-        self.near, self.inside, self.top, self.side, self.lift = np.split(self.weights, np.cumsum([n + 1, n, classes, len(OFFSETS)]))
+        self.sizes = np.cumsum([n + 1, *[branches ** (d + 1) for d in range(DEPTH)], len(OFFSETS)])
+        self.near, *self.tree, self.side, self.lift = np.split(self.weights, self.sizes)
 
     @classmethod
     def untrained(cls, vocabulary: Vocabulary) -> "Network":
         """Predicts every symbol by its count alone."""
         counts = vocabulary.counts + 1e-6
-        classes = round(len(counts) ** 0.5)
-        size = 2 * len(counts) + 1 + classes + len(OFFSETS) + 1
-        network = cls(classes, np.random.default_rng(7).normal(0, 0.1, (size, HIDDEN + 1)))
+        branches = round(len(counts) ** (1 / DEPTH))
+        size = len(counts) + 1 + sum(branches ** (d + 1) for d in range(DEPTH)) + len(OFFSETS) + 1
+        network = cls(branches, np.random.default_rng(7).normal(0, 0.1, (size, HIDDEN + 1)))
         network.side += 1
-        each = counts.reshape(classes, classes)
-        network.inside[:, -1] = np.log(each / each.sum(1, keepdims=True)).ravel()
-        network.top[:, -1] = np.log(each.sum(1) / each.sum())
+        for table in network.tree:
+            each = counts.reshape(len(table) // branches, branches, -1).sum(2)
+            table[:, -1] = np.log(each / each.sum(1, keepdims=True)).ravel()
         network._bound()
         return network
 
@@ -144,11 +147,17 @@ class Network:
         table[:, -1] = level
         self.weights[rows] = table
 
+    def _runs(self, ends: np.ndarray) -> list[tuple[int, int, slice]]:
+        """Each node's symbols, where it has any, and its branches' rows."""
+        b, ends = self.branches, ends.tolist()
+        return [(low, high, slice(g * b, g * b + b)) for g, (low, high) in enumerate(zip(ends[:-1], ends[1:])) if low < high]
+
     def _forward(self, line: np.ndarray):
-        """For the symbols of a line but the outer ones, in order of their classes.
+        """For the symbols of a line but the outer ones, in order of their branches.
 
-        Embeddings (a column for each symbol), places, hidden units, targets,
-        runs of each class, probabilities times their sums, and the sums.
+        Embeddings (a column for each symbol), places, hidden units, the branch
+        taken on each level, ends of the runs that share a node there,
+        probabilities times their sums, and the sums.
         """
         n = len(line) - 2 * SIDE
         seen = np.ascontiguousarray(self.near.take(line, 0).T)
@@ -156,49 +165,49 @@ class Network:
         for k, o in enumerate(OFFSETS):
             hidden += np.multiply(self.side[k][:, None], seen[:, SIDE + o : SIDE + o + n], out=part)
         target = line[SIDE : SIDE + n]
-        order = np.argsort((target // self.classes).astype(np.int16), kind="stable")
-        order = order[: n - np.count_nonzero(target == self.gap)]  # gaps have the last class
+        order = np.argsort((target // self.branches).astype(np.int16), kind="stable")
+        order = order[: n - np.count_nonzero(target == self.gap)]  # gaps lie behind the last branch
         hidden = np.ascontiguousarray(np.tanh(hidden, out=hidden).T).take(order, 0)
         hidden[:, -1] = 1
         target = target[order]
-        ends = np.searchsorted(target // self.classes, np.arange(self.classes + 1))
-        runs = [(a, b, slice(c * self.classes, (c + 1) * self.classes)) for c, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())) if a < b]
-        p = np.empty((2, len(order), self.classes), np.float32)
-        np.matmul(hidden, self.top.T, out=p[0])
-        for a, b, own in runs:
-            np.matmul(hidden[a:b], self.inside[own].T, out=p[1, a:b])
+        p, taken, ends = np.empty((DEPTH, len(order), self.branches), np.float32), [], []
+        for d, table in enumerate(self.tree):
+            path = target // self.branches ** (DEPTH - 1 - d)
+            taken.append(path % self.branches)
+            ends.append(np.searchsorted(path // self.branches, np.arange(self.branches**d + 1)))
+            for a, b, own in self._runs(ends[d]):
+                np.matmul(hidden[a:b], table[own].T, out=p[d, a:b])
         np.exp(p, out=p)
-        return seen, order, hidden, target, runs, p, p @ np.ones(self.classes, np.float32)
+        return seen, order, hidden, taken, ends, p, p @ np.ones(self.branches, np.float32)
 
     def log_probability(self, line: np.ndarray) -> np.ndarray:
         """Of each symbol but the outer ones; 0 for gaps."""
-        _, order, _, target, _, p, total = self._forward(line)
+        _, order, _, taken, _, p, total = self._forward(line)
         at, out = np.arange(len(order)), np.zeros(len(line) - 2 * SIDE)
-        found = np.stack([p[0, at, target // self.classes], p[1, at, target % self.classes]])
+        found = np.stack([p[d, at, branch] for d, branch in enumerate(taken)])
         out[order] = (np.log(np.maximum(found, 1e-37)) - np.log(total)).sum(0)
         return out
 
     def learn(self, line: np.ndarray, rate: float = 0.1) -> int:
         """One step on all symbols but the outer ones, with a step size of its own for each weight."""
-        seen, order, hidden, target, runs, p, total = self._forward(line)
+        seen, order, hidden, taken, ends, p, total = self._forward(line)
         n, at = len(line) - 2 * SIDE, np.arange(len(order))
         first = len(self.near)
         slope = np.zeros_like(self.weights[first:])
-        inside, top, side, lift = np.split(slope, np.cumsum([self.gap, self.classes, len(OFFSETS)]))
-        p[0, at, target // self.classes] -= total[0]
-        p[1, at, target % self.classes] -= total[1]
-        shares = hidden / total[:, :, None]
-        top[:] = p[0].T @ shares[0]
-        back = p[0] @ self.top / total[0][:, None]
-        within = np.empty_like(back)
-        for a, b, own in runs:
-            np.matmul(p[1, a:b], self.inside[own], out=within[a:b])
-            np.matmul(p[1, a:b].T, shares[1, a:b], out=inside[own])
-        self.touched[first : first + self.gap] += np.repeat(np.bincount(target // self.classes, minlength=self.classes), self.classes)
-        self.touched[first + self.gap :] += len(order)
-        back += within / total[1][:, None]
+        *tree, side, lift = np.split(slope, self.sizes[1:] - first)
+        back, part = np.zeros_like(hidden), np.empty_like(hidden)
+        for d, table in enumerate(self.tree):
+            p[d, at, taken[d]] -= total[d]
+            p[d] /= total[d][:, None]
+            for a, b, own in self._runs(ends[d]):
+                np.matmul(p[d, a:b], table[own], out=part[a:b])
+                np.matmul(p[d, a:b].T, hidden[a:b], out=tree[d][own])
+            back += part
+            self.touched[self.sizes[d] : self.sizes[d + 1]] += np.repeat(np.diff(ends[d]), self.branches)
+        self.touched[self.sizes[DEPTH] :] += len(order)
         inner = np.zeros((n, HIDDEN + 1), np.float32)
-        inner[order] = back * (1 - hidden**2)
+        np.subtract(1, np.multiply(hidden, hidden, out=part), out=part)
+        inner[order] = np.multiply(part, back, out=part)
         inner = np.ascontiguousarray(inner.T)
         lift[0] = inner.sum(1)
         around, part = np.zeros_like(seen), np.empty_like(inner)
@@ -230,7 +239,7 @@ def _line(symbols: np.ndarray, first: np.ndarray, gap: int) -> tuple[np.ndarray,
 
 def shares(n: int, rounds: int) -> list[list[tuple[int, int]]]:
     """Runs of a line of ``n`` symbols for each round, in mixed order; together they hold every symbol once."""
-    size = min(RUN, max(256, n // 64))
+    size = min(RUN, max(256, n // 16))
     starts = np.random.default_rng(n).permutation(np.arange(0, n, size)).tolist()
     return [[(a, min(a + size, n)) for a in starts[turn::rounds]] for turn in range(rounds)]
 
@@ -238,7 +247,7 @@ def shares(n: int, rounds: int) -> list[list[tuple[int, int]]]:
 @dataclass
 class LanguageModel:
     vocabulary: Vocabulary
-    classes: int
+    branches: int
     weights: np.ndarray
 
 
@@ -275,10 +284,10 @@ def fit_vocabulary(texts: DataFrame, scratch: Scratch) -> Vocabulary:
     # how many keys have each count tells from which count on they are symbols
     sizes = table.groupBy("n").agg(F.count("*").alias("keys"), F.count_if("word").alias("words")).orderBy(F.desc("n")).toArrow()
     n, keys, words = (sizes.column(c).to_numpy() for c in ("n", "keys", "words"))
-    classes = int(np.clip(np.ceil(float(n @ words) ** 0.25), FEWEST, MOST))
-    fitting = n[np.cumsum(keys) <= classes**2 - len(BYTES)]
+    branches = int(np.clip(np.ceil(float(n @ words) ** (0.5 / DEPTH)), FEWEST, MOST))
+    fitting = n[np.cumsum(keys) <= branches**DEPTH - len(BYTES)]
     chosen = table.where(F.col("n") >= int(fitting[-1] if len(fitting) else 1 << 62)).select("key", "n").toArrow()
-    return Vocabulary.of(chosen.column("key").to_numpy().view(np.uint64), chosen.column("n").to_numpy().astype(float), classes)
+    return Vocabulary.of(chosen.column("key").to_numpy().view(np.uint64), chosen.column("n").to_numpy().astype(float), branches)
 
 
 def fit_language_model(documents: DataFrame, scratch: Scratch, text_column: str = "text", rounds: int = ROUNDS) -> LanguageModel:
@@ -286,12 +295,12 @@ def fit_language_model(documents: DataFrame, scratch: Scratch, text_column: str
     texts = documents.select(F.col(text_column).alias("text")).where("text is not null")
     vocabulary = fit_vocabulary(texts, scratch)
     network = Network.untrained(vocabulary)
-    classes, weights = network.classes, network.weights
+    branches, weights = network.branches, network.weights
 
     def trainer(shared, turn: int):
         def train(batches):
             vocabulary, start = shared.value
-            network, learnt = Network(classes, start), 0
+            network, learnt = Network(branches, start), 0
             for batch in batches:
                 for _, _, data, offsets in text_blocks(batch.column(0)):
                     symbols, first, _ = vocabulary.read(data, offsets)
@@ -314,7 +323,7 @@ def fit_language_model(documents: DataFrame, scratch: Scratch, text_column: str
         for row in learnt.collect():
             known = np.frombuffer(row.touched, np.float64) > 0
             weights = np.where(known[:, None], np.frombuffer(row.weights, np.float32).reshape(weights.shape), weights)
-    return LanguageModel(vocabulary, classes, weights)
+    return LanguageModel(vocabulary, branches, weights)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -326,7 +335,7 @@ def score_documents(documents: DataFrame, model: LanguageModel, id_column: str =
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
-        network, vocabulary = Network(shared.value.classes, shared.value.weights), shared.value.vocabulary
+        network, vocabulary = Network(shared.value.branches, shared.value.weights), shared.value.vocabulary
         for batch in batches:
             for begin, end, data, offsets in text_blocks(batch.column(1)):
                 symbols, first, words = vocabulary.read(data, offsets)

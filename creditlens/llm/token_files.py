@@ -61,9 +61,9 @@ def unpack_ids(words: np.ndarray, bits: int, count: int) -> np.ndarray:
 
 
 def file_system(path: str) -> tuple[pafs.FileSystem, str]:
-    """The file system of a folder that Spark names by URI or by plain path."""
-    if path.startswith("/"):
-        return pafs.LocalFileSystem(), path
+    """The file system of a folder by its URI, which Spark's shared folder always has."""
+    if path.startswith(("/", "file:")):
+        return pafs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     return pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
@@ -177,4 +177,4 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     # one row a file, of about 8 million ids each
     earlier = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("path", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before"))
-    return placed.repartition("path").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return placed.repartition(max(1, files.count())).mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

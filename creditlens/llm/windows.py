@@ -5,7 +5,8 @@ full windows are cut off first. The remainders are divided over the fewest
 windows that can hold them: partial partitions are merged, those of the largest
 differences first and the fullest part of one with the emptiest of the other,
 which leaves windows of nearly equal length. What a window has over its
-capacity is cut off and fills others; when all are full, the window count rises.
+capacity is cut off and fills the room in others. The count of windows follows
+from the sum of all lengths, and rises with it, so there is always room.
 """
 
 from __future__ import annotations

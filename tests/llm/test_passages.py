@@ -37,10 +37,10 @@ def test_cuts_the_passage_and_keeps_the_rest(spark):
     rows = [(1, around.format(item)), (2, around.format("")), (3, item), (4, None), (5, "")]
     documents = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, items string")
     with Scratch(spark, "test") as scratch:
-        found = find_passages(documents, spark.createDataFrame([(7, item)], "item_id long, text string"), scratch)
-        kept = {r.doc_id: r.text for r in remove_passages(found).collect()}
+        cut = remove_passages(documents, spark.createDataFrame([(7, item)], "item_id long, text string"), scratch)
+        kept = {r.doc_id: r.text for r in cut.collect()}
     assert kept == {1: around.format(""), 2: around.format(""), 4: None, 5: ""}
-    assert remove_passages(found).columns == ["doc_id", "items", "text"]
+    assert cut.columns == ["doc_id", "items", "text"]
 
 
 def test_no_items_and_no_documents(spark):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from creditlens.llm.personal_data import KINDS, find_spans, fit_field, fit_personal_data, mask_spans, pattern_spans, personal_spans
+from pyspark.sql import functions as F
+
+from creditlens.llm.personal_data import KINDS, find_spans, fit_field, fit_personal_data, masked_text, pattern_spans, personal_spans
 from creditlens.llm.url_rules import judge_urls
 from tests.llm import plain
 
@@ -43,8 +45,9 @@ def test_repeats_alone_are_no_evidence():
 def test_masks_in_spark(spark):
     rows = [(1, "mail joe@example.org or joe@example.org"), (2, None), (3, ""), (None, "from 10.0.0.1 é")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
-    spans = personal_spans(fit_personal_data(documents), "text")
-    assert [r.t for r in documents.select(mask_spans("text", spans).alias("t")).collect()] == ["mail <email> or <email>", None, "", "from <ip> é"]
+    field = fit_personal_data(documents)
+    assert [len(r.s) for r in documents.select(F.coalesce(personal_spans(field, "text"), F.array()).alias("s")).collect()] == [2, 0, 0, 1]
+    assert [r.t for r in documents.select(masked_text(field, "text").alias("t")).collect()] == ["mail <email> or <email>", None, "", "from <ip> é"]
 
 
 def test_longest_rule_decides(spark):
@@ -61,3 +64,11 @@ def test_longest_rule_decides(spark):
         _, blocked, rule = max(fits, default=(0, False, None))
         assert (r.judged.rule, r.judged.verdict) == (rule, "block" if blocked else "allow"), r.url
     assert judge_urls(pages, rules).where("page_id = 5").first().judged[:2] == ("a.org", "/x/")
+
+
+def test_learns_from_the_end_of_long_texts(spark):
+    """Made-up numbers that repeat without their country code only after a thousand other lines."""
+    text = "page 1\n" * 1000 + "call +49 30 5550123 now, or 30 5550123\n"
+    whole = fit_personal_data(spark.createDataFrame([(i, text) for i in range(3)], "doc_id long, text string"))
+    again = fit_field([text] * 3)
+    assert abs(whole.traits - again.traits).max() < 1e-9 and abs(whole.pairs - again.pairs).max() < 1e-9

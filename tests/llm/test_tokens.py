@@ -23,7 +23,6 @@ ROWS = [(i * 3 % 11, t) for i, t in enumerate(TEXTS)]
 
 def encoded(name: str, end_id: int) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [end_id] for t in TEXTS]
 
 
