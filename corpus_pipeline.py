@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.decontamination import find_passages, remove_passages
+from creditlens.llm.decontamination import remove_passages
 from creditlens.llm.jobs import QUALITY_FROM, tokenizer_file
 from creditlens.llm.near_copies import near_copies
-from creditlens.llm.personal_data import fit_personal_data, mask_spans, personal_spans
+from creditlens.llm.personal_data import fit_personal_data, masked_text
 from creditlens.llm.quality import fit_quality, quality_score
 from creditlens.llm.windows import pack_documents
 from creditlens.sources.scratch import Scratch
@@ -47,14 +47,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts benchmark passages out of the texts; documents that mostly consist of them go."""
     with Scratch(spark, "benchmark") as scratch:
-        found = find_passages(docs, read_table(spark, tables_dir, "benchmark"), scratch)
-        return scratch.result(_measured(remove_passages(found), docs.columns))
+        cut = remove_passages(docs, read_table(spark, tables_dir, "benchmark"), scratch)
+        return scratch.result(_measured(cut, docs.columns))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces personal data by its kind."""
-    field = fit_personal_data(docs)
-    return _measured(docs.withColumn("text", mask_spans("text", personal_spans(field, "text"))), docs.columns)
+    return _measured(docs.withColumn("text", masked_text(fit_personal_data(docs), "text")), docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 A job that reads the same expensive intermediate more than once, or that has to
 cut a long lineage, writes it as Parquet and reads it back. The files survive a
-lost executor. They go under ``spark.checkpoint.dir`` (or the context's
-checkpoint folder, or the warehouse folder when neither is set), and the run
-that wrote them removes them when it no longer needs them.
+lost executor. They go under ``spark.checkpoint.dir`` or the context's
+checkpoint folder, and the run that wrote them removes them when it no longer
+needs them. Only a local session may do without such a folder; it uses its
+warehouse folder.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The folder for files that the driver and all executors read and write."""
-    base = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    return f"{base.rstrip('/')}/creditlens"
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder before running jobs")
+        base = spark.conf.get("spark.sql.warehouse.dir")
+    # a plain path means whatever file system Spark uses by default
+    path = spark._jvm.org.apache.hadoop.fs.Path(base)
+    path = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
+    return f"{path.toString().rstrip('/')}/creditlens"
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

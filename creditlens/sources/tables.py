@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditlens.sources.scratch import shared_root
+
 SOURCE_TABLES = [
     "loan_applications",
     "credit_decisions",
@@ -58,20 +59,8 @@ def table_row_counts(spark: SparkSession, tables_dir: str, names=None) -> DataFr
 
 
 def work_root(spark: SparkSession, job: str) -> str:
-    """A folder for a job's published tables under the cluster's shared checkpoint folder.
-
-    The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only a local-mode session without one gets a fresh temporary
-    folder, which is also registered as its checkpoint directory.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder before running jobs")
-        base = tempfile.mkdtemp(prefix="creditlens-")
-        spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/creditlens/{job}"
+    """A folder for a job's published tables under the cluster's shared folder."""
+    return f"{shared_root(spark)}/{job}"
 
 
 def input_root(spark: SparkSession, job: str, tables_dir: str) -> str:
