@@ -38,10 +38,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     Of rows with the same id and text one stays too. A row without words or an id has no copies.
     """
     with Scratch(spark, "one-copy") as scratch:
-        found = near_copies(docs, scratch, percent=80)
-        copies = scratch.result(found.where("not kept").select(F.col("doc_id").alias("copy_id"), "text_hash").distinct())
-    same = (docs["doc_id"] == copies["copy_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"])
-    return docs.join(copies, same, "left_anti").dropDuplicates(["doc_id", "text"])
+        found = near_copies(docs, scratch, percent=80).where("not kept")
+        copies = scratch.result(found.groupBy(F.col("doc_id").alias("copy_id")).agg(F.collect_set("text_hash").alias("hashes")))
+    # dealt out by id alone, the texts move once for both steps
+    same = (docs["doc_id"] == copies["copy_id"]) & F.array_contains("hashes", F.xxhash64(docs["text"]))
+    return docs.join(copies.hint("merge"), same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
