@@ -47,7 +47,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         #: What special tokens look like in a text.
-        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         letters = "".join(map(chr, range(ord("a"), ord("z") + 1)))
         same = lambda a, b: self.tokenizer.encode(a, add_special_tokens=False).ids == self.tokenizer.encode(b, add_special_tokens=False).ids
         #: Whether the tokenizer ignores case and white space, so that more pieces are alike.
@@ -69,8 +69,8 @@ class Encoder:
 
     def _with_special(self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds, with those texts encoded anew that may hold a special token."""
-        low = LOWER[data].tobytes()
-        marked = {i for token in self.special if token in low for i in range(len(offsets) - 1) if token in low[offsets[i] : offsets[i + 1]]}
+        text = data.tobytes()
+        marked = {i for token in self.special if token in text for i in range(len(offsets) - 1) if token in text[offsets[i] : offsets[i + 1]]}
         if not marked:
             return ids, bounds
         parts = [
