@@ -126,4 +126,5 @@ JOBS = {
     "model_fairness": val.model_fairness,
     "group_disparity_tests": val.group_disparity_tests,
     "model_against_underwriting": val.model_against_underwriting,
+    "population_drift": val.population_drift,
 }

@@ -12,6 +12,7 @@ from creditlens.functions import band, clean_text, nan_to_null, quarter_label, s
 from creditlens.operators import decisions as dec
 from creditlens.operators import model as M
 from creditlens.operators.disparity import variance_between_groups
+from creditlens.operators.drift import BASELINE, distribution_shift
 from creditlens.operators.ranking import exact_auc, prefix_sums
 from creditlens.plans.common import applications, current
 from creditlens.sources.scratch import Scratch
@@ -152,3 +153,15 @@ def model_against_underwriting(spark: SparkSession, tables_dir: str) -> DataFram
             F.count(F.lit(1)).cast("bigint").alias("n"), F.count_if(F.col("label") == 1).cast("bigint").alias("defaults"), F.sum("loan_amnt").alias("amount")
         )
         return scratch.result(out.select("underwriting", "model", "n", "defaults", (F.col("defaults") * 100.0 / F.col("n")).alias("default_rate"), "amount"))
+
+
+def population_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each quarter's applicants have moved from those of 2022, attribute by attribute."""
+    day = F.col("application_date")
+    period = F.when(F.year(day) == 2022, BASELINE).when(F.year(day) > 2022, quarter_label(day))
+    attributes = list(S.ATTRIBUTE_FEATURES)
+    with Scratch(spark, "drift") as scratch:
+        rows = scratch.keep(current(spark, tables_dir).select(period.alias("period"), *attributes).where("period is not null"), "rows")
+        numbers = {a: nan_to_null(F.col(a).cast("double")) for a in attributes if a not in S.CATEGORY_COLUMNS}
+        out = distribution_shift(rows, numbers, {a: clean_text(a) for a in attributes if a in S.CATEGORY_COLUMNS})
+        return scratch.result(out.withColumnRenamed("period", "quarter"))

@@ -64,3 +64,15 @@ def test_quantiles_match_numpy(spark, buckets):
             n, value = got[(part, q)]
             assert n == len(vals)
             assert value == pytest.approx(float(np.quantile(vals, q)))
+
+
+def test_cut_points_are_the_smallest_values_that_reach_each_tenth(spark):
+    from creditlens.operators.ranking import cut_points
+
+    draw, parts = random.Random(8), {"few": [5.0], "same": [2.0] * 50, "many": [], "ten": [float(i) for i in range(10)]}
+    parts["many"] = [float(draw.randrange(40)) for _ in range(997)]
+    rows = [(name, v) for name, values in parts.items() for v in [*values, None]]
+    got = {r.part: r.cuts for r in cut_points(spark.createDataFrame(rows, "part string, v double"), "part", "v").collect()}
+    for name, values in parts.items():
+        reached = {min(v for v in values if sum(x <= v for x in values) * 10 >= k * len(values)) for k in range(1, 10)}
+        assert got[name] == sorted(reached)
