@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions import utc_date
+from creditlens.operators.ranking import prefix_sums
 
 #: Balances are added up exactly, to this many decimals.
 MONEY = "decimal(38,8)"
@@ -37,6 +38,21 @@ def versions(rows: DataFrame, values: Sequence[str], key: str = "application_id"
     )
 
 
+def _change(known: Column) -> Column:
+    """What a report changes of its loan's state, the greatest one known; a repeated report changes nothing."""
+    arrived = Window.partitionBy("application_id").orderBy("reported_at", "update_id")
+    before = F.max(known).over(arrived.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.max(known).over(arrived.rowsBetween(Window.unboundedPreceding, 0))
+    amount = lambda state: F.coalesce(state["amount"], F.lit(0).cast(MONEY))
+    return amount(after) - amount(before)
+
+
+def _balance_change() -> Column:
+    """The same for the balance, which the report of the latest period states."""
+    balance = F.coalesce(F.col("outstanding_balance").try_cast(MONEY), F.lit(0).cast(MONEY))
+    return _change(F.struct("period", "reported_at", "update_id", balance.alias("amount")))
+
+
 def track_record(apps: DataFrame, updates: DataFrame) -> DataFrame:
     """Per application, its applicant's earlier loans as known on its application date.
 
@@ -47,23 +63,13 @@ def track_record(apps: DataFrame, updates: DataFrame) -> DataFrame:
     many rows as there are days, and a running sum over them gives the totals.
     """
     apps = apps.select("application_id", "applicant_id", "application_date")
-    balance = F.coalesce(F.col("outstanding_balance").try_cast(MONEY), F.lit(0).cast(MONEY))
-    arrived = Window.partitionBy("application_id").orderBy("reported_at", "update_id")
-
-    def change(known: Column) -> Column:
-        """What a report changes of its loan's state; a repeated one changes nothing."""
-        before = F.max(known).over(arrived.rowsBetween(Window.unboundedPreceding, -1))
-        after = F.max(known).over(arrived.rowsBetween(Window.unboundedPreceding, 0))
-        amount = lambda state: F.coalesce(state["amount"], F.lit(0).cast(MONEY))
-        return amount(after) - amount(before)
-
     one = F.lit(1).cast(MONEY)
     reports = updates.select(
         "application_id",
         F.date_add(utc_date("reported_at", updates.schema["reported_at"].dataType), 1).alias("day"),
-        change(F.struct(one.alias("amount"))).alias("reported"),
-        change(F.struct(F.when(F.col("loan_status") == 1, one).alias("amount"))).alias("defaults"),
-        change(F.struct("period", "reported_at", "update_id", balance.alias("amount"))).alias("balance"),
+        _change(F.struct(one.alias("amount"))).alias("reported"),
+        _change(F.struct(F.when(F.col("loan_status") == 1, one).alias("amount"))).alias("defaults"),
+        _balance_change().alias("balance"),
     ).where("reported <> 0 or defaults <> 0 or balance <> 0")
     next_day = F.date_add("application_date", 1)
     on_loans = reports.join(apps, "application_id").select(
@@ -84,3 +90,27 @@ def track_record(apps: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("defaults").cast("bigint").alias("prior_defaults"),
         F.col("balance").cast("double").alias("prior_balance"),
     )
+
+
+def default_alerts(reports: DataFrame) -> DataFrame:
+    """One row per loan that ever had a serious report: the first such report, and what its applicant owed by then.
+
+    ``reports`` are servicer reports with the loan's ``applicant_id``. A report is
+    serious when the loan has defaulted or is 90 days late. As in
+    :func:`track_record`, every report changes its applicant's totals, and running
+    sums over range buckets give the totals at each instant; a person with very
+    many loans is spread over several buckets.
+    """
+    one = F.lit(1).cast(MONEY)
+    serious = (F.col("loan_status") == 1) | (F.col("days_past_due") >= 90)
+    first = reports.where(serious).groupBy("application_id", "applicant_id").agg(F.min(F.struct("reported_at", "update_id")).alias("first"))
+    changes = reports.select("applicant_id", "reported_at", _change(F.struct(one.alias("amount"))).alias("loans"), _balance_change().alias("balance"))
+    totals = ["loans", "balance"]
+    instants = changes.groupBy("applicant_id", "reported_at").agg(*[F.sum(c).cast(MONEY).alias(c) for c in totals])
+    known = prefix_sums(instants, ["applicant_id"], "reported_at", totals)
+    known = known.select("applicant_id", F.col("reported_at").alias("alerted_at"), *[(F.col(c) + F.col(f"{c}_before")).alias(c) for c in totals])
+    alerts = first.select("application_id", "applicant_id", "first.update_id", F.col("first.reported_at").alias("alerted_at"))
+    return alerts.join(known, ["applicant_id", "alerted_at"]).select(
+        F.col("application_id").cast("bigint"), F.col("applicant_id").cast("bigint"), F.col("update_id").cast("bigint"), "alerted_at",
+        F.col("loans").cast("bigint"), F.col("balance").cast("double").alias("total_balance"),
+    )

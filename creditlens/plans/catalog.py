@@ -127,4 +127,6 @@ JOBS = {
     "group_disparity_tests": val.group_disparity_tests,
     "model_against_underwriting": val.model_against_underwriting,
     "population_drift": val.population_drift,
+    "matched_decisions": lend.matched_decisions,
+    "stream_default_alerts": strm.stream_default_alerts,
 }

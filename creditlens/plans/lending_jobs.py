@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from creditlens import schema as S
 from creditlens.functions import band, clean_text, quarter_label
 from creditlens.operators import decisions as dec
-from creditlens.operators import regional, servicing
+from creditlens.operators import matching, regional, servicing
 from creditlens.operators.segments import event_rate
 from creditlens.plans.common import applications, current
+from creditlens.sources.scratch import Scratch
 from creditlens.sources.tables import read_table, table_row_counts as _row_counts
 
 
@@ -34,6 +35,13 @@ def approval_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.orderBy(F.col("grade").asc_nulls_last())
 
 
+def matched_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each declined application, the nearly identical ones that were approved: the file review for fair lending."""
+    with Scratch(spark, "matched") as scratch:
+        decided = scratch.keep(_decided(spark, tables_dir).select("application_id", "final_decision", "application_date", "person_age", *matching.ALIKE, *matching.AMOUNTS), "decided")
+        return scratch.result(matching.matched_decisions(decided))
+
+
 def approval_rate_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approval rate of applicants under 30 against those 45 and over, from final decisions."""
     d = _decided(spark, tables_dir).filter(F.col("person_age").isNotNull())

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from creditlens.operators.current import current_applications
 from creditlens.plans.common import applications
 from creditlens.sources.inputs import Inputs
+from creditlens.sources.scratch import Scratch
 from creditlens.sources.tables import TableStore, new_run_id
-from creditlens.streaming import decisions, landing, scoring, status
+from creditlens.streaming import alerts, decisions, landing, scoring, status
 from creditlens.streaming.common import table_stream
 
 SCORING_TRAINED_BEFORE = "2025-01-01"
@@ -57,3 +58,21 @@ def stream_application_scoring(spark: SparkSession, tables_dir: str) -> DataFram
         store.write(spark.createDataFrame([(path,)], "path string"), "model")
     model_path = store.read("model").first().path
     return scoring.run(table_stream(spark, tables_dir, "loan_applications"), model_path, store, checkpoint)
+
+
+def stream_default_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert for each loan that turned serious, raised from the servicer report stream, with all that its applicant owes.
+
+    Applications that land after their reports get their alerts on the next call.
+    """
+    inputs = Inputs(spark, "stream_default_alerts", tables_dir, ["loan_applications", "status_updates"])
+    with Scratch(spark, "borrowers") as scratch:
+        borrowers = scratch.keep(current_applications(inputs.tables["loan_applications"]).select("application_id", "applicant_id"), "borrowers")
+        if inputs.any_unseen():
+            landed = inputs.unseen("loan_applications").select("applicant_id").distinct()
+            alerts.raise_alerts(inputs.store, borrowers, landed)
+        reports = table_stream(spark, tables_dir, "status_updates")
+        out = alerts.run(reports, borrowers, inputs.store, f"{inputs.store.root}/_checkpoint")
+    if inputs.any_unseen():
+        inputs.publish({})
+    return out
