@@ -128,5 +128,7 @@ JOBS = {
     "model_against_underwriting": val.model_against_underwriting,
     "population_drift": val.population_drift,
     "matched_decisions": lend.matched_decisions,
+    "credit_scorecard": val.credit_scorecard,
+    "enriched_default_model": val.enriched_default_model,
     "stream_default_alerts": strm.stream_default_alerts,
 }

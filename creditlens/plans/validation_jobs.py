@@ -11,8 +11,10 @@ from creditlens import schema as S
 from creditlens.functions import band, clean_text, nan_to_null, quarter_label, split_bucket
 from creditlens.operators import decisions as dec
 from creditlens.operators import model as M
+from creditlens.operators import regional, scorecard
 from creditlens.operators.disparity import variance_between_groups
 from creditlens.operators.drift import BASELINE, distribution_shift
+from creditlens.operators.history import track_record
 from creditlens.operators.ranking import exact_auc, prefix_sums
 from creditlens.plans.common import applications, current
 from creditlens.sources.scratch import Scratch
@@ -165,3 +167,44 @@ def population_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         numbers = {a: nan_to_null(F.col(a).cast("double")) for a in attributes if a not in S.CATEGORY_COLUMNS}
         out = distribution_shift(rows, numbers, {a: clean_text(a) for a in attributes if a in S.CATEGORY_COLUMNS})
         return scratch.result(out.withColumnRenamed("period", "quarter"))
+
+
+def credit_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A readable points card, built on the training applications; it also scores incomplete applications."""
+    with Scratch(spark, "scorecard") as scratch:
+        train = current(spark, tables_dir).where(split_bucket("application_id", S.SPLIT_SEED) < S.TRAIN_PERCENT)
+        return scorecard.build(scratch.keep(train.select(F.col("default_flag").alias("label"), *S.ATTRIBUTE_FEATURES), "train"))
+
+
+def enriched_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether regional figures and the applicant's own loan history, as known on the day, improve the default model.
+
+    One table holds the numbers of all feature sets side by side; each model takes
+    its part of them. Missing regional figures are filled with the training mean.
+    """
+    history = ["prior_loans", "prior_reported", "prior_defaults", "prior_balance"]
+    sets = {"application": [], "region": regional.FIGURES, "history": history, "all": [*regional.FIGURES, *history]}
+    with Scratch(spark, "enriched") as scratch:
+        apps = scratch.keep(current(spark, tables_dir), "current")
+        known = regional.enrich(apps, read_table(spark, tables_dir, "regional_indicators"), clean_text("branch_region"))
+        frame = M.model_frame(known, [nan_to_null(c).alias(c) for c in regional.FIGURES])
+        frame = frame.join(track_record(apps, read_table(spark, tables_dir, "status_updates")), "application_id")
+        # in key order, so that sums in training do not depend on how the files are split
+        frame = scratch.keep(frame.repartition("application_id").sortWithinPartitions("application_id"), "frame")
+        means = frame.where("in_train").agg(*[F.avg(c).alias(c) for c in regional.FIGURES]).first()
+        frame = frame.na.fill({c: means[c] or 0.0 for c in regional.FIGURES})
+        sizes = {(r.in_train, r.label): r["count"] for r in frame.groupBy("in_train", "label").count().collect()}
+        n_train, n_holdout = (sum(n for (train, _), n in sizes.items() if train == side) for side in (True, False))
+        features = {name: F.concat("features", F.array(*[F.col(c).cast("double") for c in more]).cast("array<double>")) for name, more in sets.items()}
+        models = {
+            name: M.fit_linear(frame.where("in_train").select(features[name].alias("features"), "label"), len(S.FEATURE_NAMES) + len(more))
+            for name, more in sets.items()
+        }
+        risk = lambda name: M.logistic(M.linear_margin(features[name], F.array(*map(F.lit, models[name].coefficients)), F.lit(models[name].intercept)))
+        scored = frame.where("not in_train").select("label", F.inline(F.array(*[F.struct(F.lit(n).alias("feature_set"), risk(n).alias("probability")) for n in sets])))
+        auc = {r.feature_set: r.auc for r in exact_auc(scored, "probability", "label", by=["feature_set"]).collect()}
+    if not (sizes.get((True, 0.0)) and sizes.get((True, 1.0))):
+        auc = {}  # nothing was learnt
+    gain = lambda name: None if auc.get(name) is None else auc[name] - auc["application"]
+    rows = [(name, len(S.FEATURE_NAMES) + len(more), n_train, n_holdout, auc.get(name), gain(name)) for name, more in sets.items()]
+    return spark.createDataFrame(rows, "feature_set string, n_features int, n_train bigint, n_holdout bigint, auc double, auc_gain double")

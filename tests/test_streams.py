@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -15,7 +16,7 @@ from creditlens.operators.ranking import exact_auc
 from creditlens.plans import stream_jobs
 from creditlens.plans.common import applications
 from creditlens.sources.tables import TableStore
-from creditlens.streaming import decisions, status
+from creditlens.streaming import alerts, decisions, status
 from creditlens.streaming.common import table_stream
 from tests.conftest import data_root
 
@@ -108,3 +109,32 @@ def test_newer_version_replaces_score(spark, small_dir):
     expected = {r.application_id: r.default_probability for r in scoring.probabilities(model, corrected).collect()}
     got = {r.application_id: r.default_probability for r in final.filter(F.col("application_id").isin(list(expected))).collect()}
     assert got == pytest.approx(expected)
+
+
+def test_alerts_are_raised_once_and_corrected(spark):
+    """Made-up reports in three deliveries: one repeats, one is late and makes an earlier report the first serious one."""
+    folder = tempfile.mkdtemp(prefix="reports-")
+    store, checkpoint = TableStore(spark, tempfile.mkdtemp(prefix="store-")), tempfile.mkdtemp(prefix="ck-")
+    borrowers = spark.createDataFrame([(1, 7), (2, 7), (3, 8)], "application_id long, applicant_id long")
+
+    def deliver(name, rows):
+        rows = [(u, a, dt.date.fromisoformat(p), dt.datetime.fromisoformat(r), s, d, b) for u, a, p, r, s, d, b in rows]
+        path = f"{tempfile.mkdtemp(prefix='file-')}/out"
+        spark.createDataFrame(rows, alerts.REPORTS_SCHEMA).coalesce(1).write.parquet(path)
+        part = next(f for f in os.listdir(path) if f.endswith(".parquet"))
+        shutil.copy(os.path.join(path, part), os.path.join(folder, f"status_updates_{name}.parquet"))
+        out = alerts.run(table_stream(spark, folder, "status_updates"), borrowers, store, checkpoint)
+        return {r.application_id: (r.update_id, r.alerted_at.day, r.loans, r.total_balance) for r in out.collect()}
+
+    written = lambda: store.read_log(alerts.ALERTS, alerts.ALERTS_SCHEMA).count()
+    first = [
+        (10, 1, "2024-03-01", "2024-04-10", 0, 90, 100.0),
+        (11, 2, "2024-03-01", "2024-04-09", 0, 0, 40.0),
+        (12, 2, "2024-04-01", "2024-04-11", 0, 0, 30.0),  # not known at the alert
+        (13, 3, "2024-03-01", "2024-04-10", 0, 89, 5.0),
+        (14, 99, "2024-03-01", "2024-04-10", 1, 120, 5.0),  # unknown loan
+    ]
+    assert deliver("a", first) == {1: (10, 10, 2, 140.0)} and written() == 1
+    assert deliver("b", first) == {1: (10, 10, 2, 140.0)} and written() == 1
+    late = [(15, 1, "2024-02-01", "2024-04-05", 1, None, float("nan")), (16, 3, "2024-04-01", "2024-04-20", 1, None, None)]
+    assert deliver("c", late) == {1: (15, 5, 1, 0.0), 3: (16, 20, 1, 0.0)} and written() == 3

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditlens import schema as S
+from creditlens.functions import split_bucket
+from creditlens.operators import scorecard
 from creditlens.operators.disparity import f_tail, variance_between_groups
 from creditlens.operators.ranking import exact_auc
 from creditlens.plans import model_jobs, validation_jobs
-from creditlens.plans.common import applications
+from creditlens.plans.common import applications, current
 from tests.conftest import data_root
 
 
@@ -97,3 +99,48 @@ def test_nothing_to_learn_from(spark, small_dir, tmp_path, job):
     for name in ("loan_applications", "credit_decisions"):
         spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert job(spark, str(tmp_path)).count() == {"champion_model": 3, "model_backtest": 12, "group_disparity_tests": 9}.get(job.__name__, 0)
+
+
+def test_scorecard_adds_up_to_a_ranking_of_risk(spark, folder):
+    card = validation_jobs.credit_scorecard(spark, folder)
+    bins: dict = {}
+    for r in card.collect():
+        bins.setdefault(r.attribute, []).append(r)
+    apps = current(spark, folder).withColumn("in_train", split_bucket("application_id", S.SPLIT_SEED) < S.TRAIN_PERCENT)
+    rows = scorecard.score(apps, card).collect()
+    train = [r for r in rows if r.in_train]
+
+    def bin_of(value, listed):
+        if value is None or value != value:
+            return listed[0]
+        if isinstance(value, str):
+            return next((b for b in listed if b.category == value.strip().upper()), listed[0])
+        return next(b for b in listed[1:] if (b.lower is None or b.lower <= value) and (b.upper is None or value < b.upper))
+
+    assert list(bins) == list(S.ATTRIBUTE_FEATURES)
+    for attribute, listed in bins.items():
+        assert [b.bin for b in listed] == list(range(len(listed))) and len(listed) <= 11
+        met = [bin_of(r[attribute], listed).bin for r in train]
+        assert [met.count(b.bin) for b in listed] == [b.n for b in listed]
+        assert sum(b.defaults for b in listed) == sum(r.default_flag for r in train)
+    assert all(r.points == sum(bin_of(r[a], listed).points for a, listed in bins.items()) for r in rows)
+    held = spark.createDataFrame([(-float(r.points), r.default_flag) for r in rows if not r.in_train], "risk double, label int")
+    assert exact_auc(held, "risk", "label").first().auc >= 0.65
+
+
+def test_scorecard_of_one_class_tells_nothing_apart(spark, folder):
+    rows = current(spark, folder).where("default_flag = 0").withColumn("label", F.lit(0))
+    for train in (rows, rows.limit(0)):
+        points = scorecard.build(train).groupBy("attribute").agg(F.count_distinct("points").alias("n"))
+        assert points.where("n <> 1").count() == 0 and points.count() == 11
+
+
+def test_more_facts_for_the_default_model(spark, folder):
+    got = {r.feature_set: r for r in validation_jobs.enriched_default_model(spark, folder).collect()}
+    assert {name: r.n_features for name, r in got.items()} == {"application": 18, "region": 21, "history": 22, "all": 25}
+    split = model_jobs.train_test_split(spark, folder).groupBy("in_train").count().collect()
+    complete = model_jobs.model_features(spark, folder).count()
+    assert all(r.n_train + r.n_holdout == complete for r in got.values()) and len(split) == 2
+    plain = model_jobs.holdout_roc_auc(spark, folder).first()
+    assert got["application"].auc == pytest.approx(plain.auc, abs=1e-3) and got["application"].auc_gain == 0
+    assert all(r.auc >= 0.65 and r.auc_gain == r.auc - got["application"].auc for r in got.values())
