@@ -102,21 +102,14 @@ def exact_quantiles(
         F.floor("h").cast("long").alias("lo"),
         F.ceil("h").cast("long").alias("hi"),
     )
-    # Both order statistics x_lo and x_hi are found by a range condition on the
-    # bucketed ranks; the target table has one row per (part, q), a bounded size.
-    t = F.broadcast(targets)
-    r = ranked.select(part_col, F.col(value_col).alias("x"), "cnt", "cnt_before")
-    lo = r.join(
-        t,
-        on=[part_col],
-    ).filter((F.col("lo") > F.col("cnt_before")) & (F.col("lo") <= F.col("cnt_before") + F.col("cnt")))
-    lo = lo.select(part_col, "q", "n", "h", "lo", "hi", F.col("x").alias("x_lo"))
-    hi = r.join(t.select(part_col, "q", "hi"), on=[part_col]).filter(
-        (F.col("hi") > F.col("cnt_before")) & (F.col("hi") <= F.col("cnt_before") + F.col("cnt"))
+    # One pass finds both order statistics of every target, and one task's finds are
+    # combined before the shuffle. The targets are few: one row per (part, q).
+    rank_is_here = lambda rank: (F.col(rank) > F.col("cnt_before")) & (F.col(rank) <= F.col("cnt_before") + F.col("cnt"))
+    met = ranked.join(F.broadcast(targets), part_col).where(rank_is_here("lo") | rank_is_here("hi"))
+    found = met.groupBy(part_col, "q", "n", "h", "lo").agg(
+        F.max(F.when(rank_is_here("lo"), F.col(value_col))).alias("x_lo"), F.max(F.when(rank_is_here("hi"), F.col(value_col))).alias("x_hi")
     )
-    hi = hi.select(part_col, "q", F.col("x").alias("x_hi"))
-    both = lo.join(hi, on=[part_col, "q"])
-    return both.select(
+    return found.select(
         part_col,
         "q",
         F.col("n").cast("bigint").alias("n"),

@@ -2,9 +2,10 @@
 
 This is an as-of join. The candidates of an application depend only on its
 (region, application date), so the lookup is solved once per distinct
-(region, date) pair and then joined back by equality. The number of such pairs
-is bounded by regions times calendar days, independent of the number of
-applications, which is what makes broadcasting the solved lookup safe.
+(region, date) pair and then joined back by equality. The lookup holds only
+regions that have published figures, so it has at most as many rows as there are
+such regions times calendar days, however many applications there are; that bound
+is what makes broadcasting it safe.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.functions import clean_text
+from creditlens.functions import clean_text, utc_date
 
 FIGURES = ["unemployment_rate", "cost_of_living_index", "median_household_income"]
 
@@ -24,20 +25,16 @@ def as_of_indicators(keys: DataFrame, indicators: DataFrame) -> DataFrame:
     midnight. Chosen: greatest period, then published_at, then
     unemployment_rate (NULL lowest).
     """
-    ind = indicators.select(
-        clean_text("region_code").alias("region_code"),
-        F.col("period").alias("indicator_period"),
-        "published_at",
-        *FIGURES,
-    )
-    cand = keys.join(ind, "region_code", "inner").filter(
-        F.col("published_at") < F.date_add(F.col("application_date"), 1).cast(ind.schema["published_at"].dataType)
-    )
-    w = Window.partitionBy("region_code", "application_date").orderBy(
-        F.col("indicator_period").desc(), F.col("published_at").desc(), F.col("unemployment_rate").desc_nulls_last()
-    )
-    best = cand.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-    return best.select("region_code", "application_date", "indicator_period", *FIGURES)
+    day = utc_date("published_at", indicators.schema["published_at"].dataType)
+    figures = F.struct(F.col("period").alias("indicator_period"), "published_at", *FIGURES)
+    published = indicators.select(clean_text("region_code").alias("region_code"), day.alias("application_date"), figures.alias("known"))
+    published = published.groupBy("region_code", "application_date").agg(F.max("known").alias("known"))
+    asked = keys.select("region_code", "application_date", F.lit(True).alias("asked"))
+    # at most one row per region and day of either kind; the best one so far is carried forward
+    days = published.join(asked, ["region_code", "application_date"], "full")
+    so_far = Window.partitionBy("region_code").orderBy("application_date").rowsBetween(Window.unboundedPreceding, 0)
+    best = days.withColumn("known", F.max("known").over(so_far)).where("asked and known is not null")
+    return best.select("region_code", "application_date", "known.indicator_period", *[f"known.{c}" for c in FIGURES])
 
 
 def enrich(apps: DataFrame, indicators: DataFrame, region: Column, key_source: DataFrame | None = None) -> DataFrame:

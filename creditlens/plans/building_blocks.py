@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from creditlens import schema as S
 from creditlens.functions import band, band_order, nan_to_null
 from creditlens.operators import model as M
-from creditlens.operators.star import attach_key
-from creditlens.plans.common import applications, current
-from creditlens.plans.star_jobs import customer_dimension, loan_dimension, analysis_view
+from creditlens.plans.common import applications, current, current_of
+from creditlens.plans.star_jobs import customer_dimension, loan_dimension, view_of
 from creditlens.sources.tables import TableStore, new_run_id, stage, work_root
 
 
@@ -72,23 +71,21 @@ def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_key_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct customer profile of current applications with its dimension key (null-safe match)."""
-    cur = current(spark, tables_dir)
-    dim = customer_dimension(cur).withColumnsRenamed({v: k for k, v in S.CUSTOMER_RENAMES.items()})
-    profiles = cur.select(*S.CUSTOMER_ATTRS).distinct()
-    return attach_key(profiles, dim, S.CUSTOMER_ATTRS, "customer_id")
+    """Each distinct customer profile of current applications with its dimension key."""
+    dim = customer_dimension(current(spark, tables_dir)).withColumnsRenamed({v: k for k, v in S.CUSTOMER_RENAMES.items()})
+    return dim.select(*S.CUSTOMER_ATTRS, "customer_id")
 
 
 def loan_key_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct loan profile of current applications with its dimension key (null-safe match)."""
-    cur = current(spark, tables_dir)
-    profiles = cur.select(*S.LOAN_ATTRS).distinct()
-    return attach_key(profiles, loan_dimension(cur), S.LOAN_ATTRS, "loan_id")
+    """Each distinct loan profile of current applications with its dimension key."""
+    return loan_dimension(current(spark, tables_dir)).select(*S.LOAN_ATTRS, "loan_id")
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five rows of the analysis view by application_id (a repeatable preview)."""
-    return analysis_view(spark, tables_dir).orderBy("application_id").limit(5)
+    rows = applications(spark, tables_dir)
+    first = rows.select("application_id").distinct().orderBy("application_id").limit(5)
+    return view_of(current_of(rows.join(F.broadcast(first), "application_id", "left_semi"))).orderBy("application_id")
 
 
 def _encoded(spark: SparkSession, tables_dir: str, names: list[str]) -> DataFrame:

@@ -101,7 +101,12 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def analysis_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current application's fact joined back to its customer and loan dimension rows."""
-    cur = stage(current(spark, tables_dir), "current_applications")
+    return view_of(current(spark, tables_dir))
+
+
+def view_of(applications: DataFrame) -> DataFrame:
+    """The analysis view of the given current applications alone."""
+    cur = stage(applications, "current_applications")
     dc, dl = customer_dimension(cur), loan_dimension(cur)
     f = credit_fact(cur, dc, dl)
     loan_cols = ["loan_intent", "loan_grade", "loan_amnt", "loan_int_rate", "loan_percent_income"]

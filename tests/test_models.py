@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from creditlens import schema as S
 from creditlens.operators.ranking import exact_auc
 from creditlens.plans import model_jobs as mj
 from tests.conftest import data_root
@@ -83,3 +84,10 @@ def test_score_band_laws(spark, mid_dir, features):
     hi = bands.filter("score_band >= 5").agg(F.sum("defaults") / F.sum("n")).collect()[0][0]
     lo = bands.filter("score_band <= 2").agg(F.sum("defaults") / F.sum("n")).collect()[0][0]
     assert hi > lo
+
+
+def test_returned_coefficients_rank_held_out_rows(spark, mid_dir):
+    fitted = {r.feature: r.coefficient for r in mj.logistic_fit(spark, mid_dir).collect()}
+    rows = mj.model_features(spark, mid_dir).join(mj.train_test_split(spark, mid_dir), "application_id").where("not in_train").collect()
+    margins = [(fitted["intercept"] + sum(fitted[f] * x for f, x in zip(S.FEATURE_NAMES, r.features)), float(r.label)) for r in rows]
+    assert exact_auc(spark.createDataFrame(margins, "margin double, label double"), "margin", "label").first().auc >= 0.65
