@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,13 +76,11 @@ def variance_between_groups(df: DataFrame, outcomes: Mapping[str, Column], attri
         (F.coalesce("n", F.lit(0)) - F.coalesce("segments", F.lit(0))).cast("bigint").alias("df_within"), "between", "within",
     )
 
-    @F.pandas_udf("double")
-    def tails(f: pd.Series, between: pd.Series, within: pd.Series) -> pd.Series:
-        return pd.Series([f_tail(x, a, b) for x, a, b in zip(f, between, within)], dtype="float64")
-
     defined = (F.col("df_between") >= 1) & (F.col("df_within") >= 1) & (F.col("within") > 0)
     out = out.withColumn("f_value", F.when(defined, (F.col("between") / F.col("df_between")) / (F.col("within") / F.col("df_within"))))
-    return out.select(
-        "outcome", "attribute", "n", "df_between", "df_within", "f_value", F.when(defined, F.col("between") / (F.col("between") + F.col("within"))).alias("eta_squared"),
-        F.when(defined, tails(F.coalesce("f_value", F.lit(0.0)), "df_between", "df_within")).alias("p_value"),
+    out = out.withColumn("eta_squared", F.when(defined, F.col("between") / (F.col("between") + F.col("within"))))
+    rows = out.select("outcome", "attribute", "n", "df_between", "df_within", "f_value", "eta_squared").collect()  # one row per test
+    rows = [(*r, None if r.f_value is None else f_tail(r.f_value, r.df_between, r.df_within)) for r in rows]
+    return df.sparkSession.createDataFrame(
+        rows, "outcome string, attribute string, n bigint, df_between bigint, df_within bigint, f_value double, eta_squared double, p_value double"
     )
