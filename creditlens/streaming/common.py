@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files named ``<name>.parquet`` or ``<name>*.parquet`` in ``folder``.
+    """A file stream over everything named ``<name>.parquet`` or ``<name>*.parquet`` in ``folder``.
 
-    The schema is taken from the files present now and fixed for the stream;
-    new files dropped into the folder later are picked up by the next trigger.
+    Each may be one Parquet file or a folder of part files. The schema is taken
+    from the files present now and fixed for the stream; files and part files
+    added later are picked up by the next trigger.
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = f"{folder.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_until_caught_up(

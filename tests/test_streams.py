@@ -53,6 +53,18 @@ def test_restart_counts_each_decision_once(spark, small_dir):
     assert sorted(tuple(r) for r in again.collect()) == first_rows
 
 
+def test_tables_in_part_files(spark, small_dir, tmp_path):
+    """A table may be a folder of part files; parts added later count too."""
+    rows = lambda df: sorted(map(repr, df.collect()))
+    for job, name in ((stream_jobs.stream_approval_rates, "credit_decisions"), (stream_jobs.stream_status_monitor, "status_updates")):
+        whole = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        first, second = whole.randomSplit([0.5, 0.5], seed=1)
+        first.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+        job(spark, str(tmp_path))
+        second.write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+        assert rows(job(spark, str(tmp_path))) == rows(job(spark, small_dir))
+
+
 def test_restart_status_monitor(spark, small_dir):
     landing_dir, src = _copy_in_two(small_dir, "status_updates")
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
