@@ -26,15 +26,15 @@ class Inputs:
         for name, table in self.tables.items():
             found = table.selectExpr("_metadata.file_path AS file", "concat_ws(' ', _metadata.file_size, unix_micros(_metadata.file_modification_time)) AS stamp")
             self.files |= {(name, r.file): r.stamp for r in found.distinct().collect()}
-        top = TableStore(spark, input_root(spark, job, tables_dir))
-        last = top.find("inputs")
+        self.top = TableStore(spark, input_root(spark, job, tables_dir))
+        last = self.top.find("inputs")
         seen = last.collect() if last is not None else []
         kept = bool(seen) and all(self.files.get((r.table_name, r.file)) == r.stamp for r in seen)
         self.generation = seen[0].generation if kept else new_run_id()
         if not kept or len(seen) < len(self.files):
             rows = [(self.generation, *key, stamp) for key, stamp in self.files.items()]
-            top.write(spark.createDataFrame(rows, f"generation string, {FILES}"), "inputs")
-        self.store = TableStore(spark, f"{top.root}/{self.generation}")
+            self.top.write(spark.createDataFrame(rows, f"generation string, {FILES}"), "inputs")
+        self.store = TableStore(spark, f"{self.top.root}/{self.generation}")
 
     def unseen(self, name: str) -> DataFrame:
         """The rows of the table's files that no finished run has worked in; the whole table at first."""
@@ -51,6 +51,12 @@ class Inputs:
         return done is None or done.count() < len(self.files)
 
     def publish(self, tables: dict[str, DataFrame]) -> None:
-        """Publishes new versions of the job's tables together with the note that all present files are worked in."""
+        """Publishes new versions of the job's tables together with the note that all present files are worked in.
+
+        The store above all generations names them too, so that readers find the newest tables there.
+        """
         files = self.spark.createDataFrame([(*key, stamp) for key, stamp in self.files.items()], FILES)
-        self.store.publish([self.store.write_pending(table, name) for name, table in (tables | {"files_worked_in": files}).items()])
+        written = [self.store.write_pending(table, name) for name, table in tables.items()]
+        if written:
+            self.top.publish(written)
+        self.store.publish([*written, self.store.write_pending(files, "files_worked_in")])
