@@ -5,6 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from creditlens.operators import matching
 from creditlens.operators.matching import matched_decisions
 
 SCHEMA = (
@@ -56,5 +60,25 @@ def test_equals_all_pairs_where_most_rows_are_alike(spark):
     assert _found(spark, rows) == want
 
 
+def test_counts_alike_profiles_without_writing_pairs():
+    """More alike profiles than are held at once: one row for each declined one, equal to a count over all pairs."""
+    rng = np.random.default_rng(5)
+
+    def some(size, **more):
+        numbers = {"day": rng.integers(19_000, 19_181, size).astype("int32"), "person_income": rng.uniform(45e3, 55e3, size).round(), "loan_amnt": rng.uniform(8e3, 12e3, size)}
+        return pa.table({**{c: ["B"] * size for c in matching.ALIKE}, **numbers, "person_age": rng.integers(20, 60, size) * 1.0, **more})
+
+    approved = some(3000, n=rng.integers(1, 6, 3000), first_id=rng.permutation(3000))
+    declined = some(500)
+    found = matching._compared(approved, declined).to_pylist()
+    a = {c: approved[c].to_numpy() for c in approved.column_names if c not in matching.ALIKE}
+    assert len(found) == len(declined)
+    for row in found:
+        far = [np.abs(a[c] - row[c]) for c in matching.AMOUNTS]
+        near = (np.abs(a["day"] - row["day"]) <= 90) & (far[0] * 10 <= row["person_income"]) & (far[1] * 10 <= row["loan_amnt"])
+        assert row["matches"] == a["n"][near].sum() and row["older_matches"] == a["n"][near & (a["person_age"] > row["person_age"])].sum()
+        assert (row["person_income_distance"], row["loan_amnt_distance"], row["first_id"]) == min(zip(far[0][near], far[1][near], a["first_id"][near]))
+
+
 def test_no_rows(spark):
     assert _found(spark, []) == {}
