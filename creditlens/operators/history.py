@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions import utc_date
@@ -38,19 +38,23 @@ def versions(rows: DataFrame, values: Sequence[str], key: str = "application_id"
     )
 
 
-def _change(known: Column) -> Column:
-    """What a report changes of its loan's state, the greatest one known; a repeated report changes nothing."""
-    arrived = Window.partitionBy("application_id").orderBy("reported_at", "update_id")
-    before = F.max(known).over(arrived.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.max(known).over(arrived.rowsBetween(Window.unboundedPreceding, 0))
-    amount = lambda state: F.coalesce(state["amount"], F.lit(0).cast(MONEY))
-    return amount(after) - amount(before)
-
+def report_changes(reports: DataFrame) -> DataFrame:
+    """Adds what each report changes of its loan's state: ``reported`` and ``defaults`` (1 for the first such report) and ``balance``.
 
-def _balance_change() -> Column:
-    """The same for the balance, which the report of the latest period states."""
-    balance = F.coalesce(F.col("outstanding_balance").try_cast(MONEY), F.lit(0).cast(MONEY))
-    return _change(F.struct("period", "reported_at", "update_id", balance.alias("amount")))
+    The balance is the one that the report of the latest period states. A repeated report changes nothing.
+    """
+    arrived = Window.partitionBy("application_id").orderBy("reported_at", "update_id")
+    until = arrived.rowsBetween(Window.unboundedPreceding, 0)
+    defaulted = F.coalesce(F.col("loan_status") == 1, F.lit(False))
+    zero = F.lit(0).cast(MONEY)
+    latest = F.struct("period", "reported_at", "update_id", F.coalesce(F.col("outstanding_balance").try_cast(MONEY), zero).alias("amount"))
+    known = reports.select(
+        "*",
+        F.lag(F.lit(1)).over(arrived).isNull().cast("int").alias("reported"),
+        (defaulted & (F.count_if(defaulted).over(until) == 1)).cast("int").alias("defaults"),
+        F.max(latest).over(until)["amount"].alias("_owed"),
+    )
+    return known.withColumn("balance", F.col("_owed") - F.coalesce(F.lag("_owed").over(arrived), zero)).drop("_owed")
 
 
 def track_record(apps: DataFrame, updates: DataFrame) -> DataFrame:
@@ -63,26 +67,21 @@ def track_record(apps: DataFrame, updates: DataFrame) -> DataFrame:
     many rows as there are days, and a running sum over them gives the totals.
     """
     apps = apps.select("application_id", "applicant_id", "application_date")
-    one = F.lit(1).cast(MONEY)
-    reports = updates.select(
-        "application_id",
-        F.date_add(utc_date("reported_at", updates.schema["reported_at"].dataType), 1).alias("day"),
-        _change(F.struct(one.alias("amount"))).alias("reported"),
-        _change(F.struct(F.when(F.col("loan_status") == 1, one).alias("amount"))).alias("defaults"),
-        _balance_change().alias("balance"),
+    reports = report_changes(updates).select(
+        "application_id", F.date_add(utc_date("reported_at", updates.schema["reported_at"].dataType), 1).alias("day"), "reported", "defaults", "balance"
     ).where("reported <> 0 or defaults <> 0 or balance <> 0")
     next_day = F.date_add("application_date", 1)
     on_loans = reports.join(apps, "application_id").select(
-        "applicant_id", F.greatest("day", next_day).alias("day"), F.lit(0).alias("loans"), "reported", "defaults", "balance"
+        "applicant_id", F.greatest("day", next_day).alias("day"), F.lit(False).alias("asked"), F.lit(0).alias("loans"), "reported", "defaults", "balance"
     )
-    none = [F.lit(0).cast(MONEY).alias(c) for c in ("reported", "defaults", "balance")]
-    applied = apps.select("applicant_id", next_day.alias("day"), F.lit(1).alias("loans"), *none)
-    # a day without any event of its own, on which the totals are asked for
-    asked = apps.select("applicant_id", F.col("application_date").alias("day"), F.lit(0).alias("loans"), *none)
+    none = [F.lit(0).alias("reported"), F.lit(0).alias("defaults"), F.lit(0).cast(MONEY).alias("balance")]
+    applied = apps.select("applicant_id", next_day.alias("day"), F.lit(False).alias("asked"), F.lit(1).alias("loans"), *none)
+    # a day on which the totals are asked for, with no event of its own; the others need not be moved again
+    asked = apps.select("applicant_id", F.col("application_date").alias("day"), F.lit(True).alias("asked"), F.lit(0).alias("loans"), *none)
     totals = ["loans", "reported", "defaults", "balance"]
-    days = on_loans.unionByName(applied).unionByName(asked).groupBy("applicant_id", "day").agg(*[F.sum(c).alias(c) for c in totals])
+    days = on_loans.unionByName(applied).unionByName(asked).groupBy("applicant_id", "day").agg(F.max("asked").alias("asked"), *[F.sum(c).alias(c) for c in totals])
     until = Window.partitionBy("applicant_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    known = days.select("applicant_id", F.col("day").alias("application_date"), *[F.sum(c).over(until).alias(c) for c in totals])
+    known = days.select("applicant_id", F.col("day").alias("application_date"), "asked", *[F.sum(c).over(until).alias(c) for c in totals]).where("asked")
     return apps.join(known, ["applicant_id", "application_date"]).select(
         F.col("application_id").cast("bigint"),
         F.col("loans").cast("bigint").alias("prior_loans"),
@@ -101,10 +100,9 @@ def default_alerts(reports: DataFrame) -> DataFrame:
     sums over range buckets give the totals at each instant; a person with very
     many loans is spread over several buckets.
     """
-    one = F.lit(1).cast(MONEY)
     serious = (F.col("loan_status") == 1) | (F.col("days_past_due") >= 90)
     first = reports.where(serious).groupBy("application_id", "applicant_id").agg(F.min(F.struct("reported_at", "update_id")).alias("first"))
-    changes = reports.select("applicant_id", "reported_at", _change(F.struct(one.alias("amount"))).alias("loans"), _balance_change().alias("balance"))
+    changes = report_changes(reports).select("applicant_id", "reported_at", F.col("reported").alias("loans"), "balance")
     totals = ["loans", "balance"]
     instants = changes.groupBy("applicant_id", "reported_at").agg(*[F.sum(c).cast(MONEY).alias(c) for c in totals])
     known = prefix_sums(instants, ["applicant_id"], "reported_at", totals)

@@ -137,7 +137,11 @@ class LinearModel(NamedTuple):
     intercept: float
 
     def margin(self, features: str = "features") -> Column:
-        return linear_margin(F.col(features), F.array(*map(F.lit, self.coefficients)), F.lit(self.intercept))
+        return self.margin_of([F.col(features)[i] for i in range(len(self.coefficients))])
+
+    def margin_of(self, values: Sequence[Column]) -> Column:
+        """The margin as one plain sum, which Spark compiles, unlike functions over arrays."""
+        return sum((x * F.lit(c) for x, c in zip(values, self.coefficients, strict=True)), F.lit(self.intercept))
 
 
 def has_both_classes(rows: DataFrame) -> bool:

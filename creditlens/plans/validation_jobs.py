@@ -185,7 +185,8 @@ def enriched_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = ["prior_loans", "prior_reported", "prior_defaults", "prior_balance"]
     sets = {"application": [], "region": regional.FIGURES, "history": history, "all": [*regional.FIGURES, *history]}
     with Scratch(spark, "enriched") as scratch:
-        apps = scratch.keep(current(spark, tables_dir), "current")
+        used = ["application_id", "applicant_id", "application_date", "branch_region", *S.RAW_COLUMNS]
+        apps = scratch.keep(current(spark, tables_dir).select(*used), "current")
         known = regional.enrich(apps, read_table(spark, tables_dir, "regional_indicators"), clean_text("branch_region"))
         frame = M.model_frame(known, [nan_to_null(c).alias(c) for c in regional.FIGURES])
         frame = frame.join(track_record(apps, read_table(spark, tables_dir, "status_updates")), "application_id")
@@ -195,12 +196,12 @@ def enriched_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         frame = frame.na.fill({c: means[c] or 0.0 for c in regional.FIGURES})
         sizes = {(r.in_train, r.label): r["count"] for r in frame.groupBy("in_train", "label").count().collect()}
         n_train, n_holdout = (sum(n for (train, _), n in sizes.items() if train == side) for side in (True, False))
-        features = {name: F.concat("features", F.array(*[F.col(c).cast("double") for c in more]).cast("array<double>")) for name, more in sets.items()}
+        values = {name: [*[F.col("features")[i] for i in range(len(S.FEATURE_NAMES))], *[F.col(c).cast("double") for c in more]] for name, more in sets.items()}
         models = {
-            name: M.fit_linear(frame.where("in_train").select(features[name].alias("features"), "label"), len(S.FEATURE_NAMES) + len(more))
-            for name, more in sets.items()
+            name: M.fit_linear(frame.where("in_train").select(F.array(*own).alias("features"), "label"), len(own))
+            for name, own in values.items()
         }
-        risk = lambda name: M.logistic(M.linear_margin(features[name], F.array(*map(F.lit, models[name].coefficients)), F.lit(models[name].intercept)))
+        risk = lambda name: M.logistic(models[name].margin_of(values[name]))
         scored = frame.where("not in_train").select("label", F.inline(F.array(*[F.struct(F.lit(n).alias("feature_set"), risk(n).alias("probability")) for n in sets])))
         auc = {r.feature_set: r.auc for r in exact_auc(scored, "probability", "label", by=["feature_set"]).collect()}
     if not (sizes.get((True, 0.0)) and sizes.get((True, 1.0))):

@@ -40,6 +40,16 @@ def test_track_record(spark):
     assert got == {1: (0, 0, 0, 0.0), 2: (1, 1, 0, 500.1), 3: (1, 1, 0, 500.1), 4: (3, 2, 1, 480.2), 5: (0, 0, 0, 0.0)}
 
 
+def test_only_asked_days_are_moved_on(spark):
+    """A loan with many reports has many days, and only its application date is joined back to it."""
+    apps = spark.createDataFrame([(1, 9, DAY("2024-01-01")), (2, 9, DAY("2024-02-10"))], "application_id long, applicant_id long, application_date date")
+    updates = reports(spark, [(i, 1, "2024-01-01", f"2024-01-{i:02} 10:00:00", i // 20, 0, 100.0 - i) for i in range(2, 31)])
+    record = history.track_record(apps, updates)
+    assert {tuple(r) for r in record.collect()} == {(1, 0, 0, 0, 0.0), (2, 1, 1, 1, 70.0)}
+    plan = record._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Filter" in step and "asked" in step for step in plan.splitlines())
+
+
 def test_a_person_with_very_many_loans(spark):
     """Half of all loans are one person's; totals equal those counted loan by loan."""
     apps = spark.range(3000).select(F.col("id").alias("application_id"), F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("applicant_id"),
