@@ -113,7 +113,8 @@ class Network:
     """Weighted embeddings of the symbols around, tanh, softmax over the classes and over the symbols of one.
 
     All weights are rows of one table. The last hidden unit is always 1, so the
-    last column holds the levels.
+    last column holds the levels. Each step works in the memory of the one
+    before, which saves the time that fresh pages take.
     """
 
     def __init__(self, classes: int, weights: np.ndarray):
@@ -121,6 +122,7 @@ class Network:
         self.classes, self.gap, self.weights = classes, n, np.array(weights, np.float32).reshape(-1, HIDDEN + 1)
         self.speed = np.full_like(self.weights, 0.1)
         self.touched = np.zeros(len(self.weights))
+        self.held: dict[str, np.ndarray] = {}
         self.near, self.inside, self.top, self.side, self.lift = np.split(self.weights, np.cumsum([n + 1, n, classes, len(OFFSETS)]))
 
     @classmethod
@@ -134,16 +136,26 @@ class Network:
         each = counts.reshape(classes, classes)
         network.inside[:, -1] = np.log(each / each.sum(1, keepdims=True)).ravel()
         network.top[:, -1] = np.log(each.sum(1) / each.sum())
-        network._bound()
+        network._bound(network.weights)
         return network
 
-    def _bound(self, rows=slice(None)) -> None:
+    def _room(self, name: str, *shape: int) -> np.ndarray:
+        """Memory under this name, with whatever the last step left there."""
+        size = int(np.prod(shape))
+        if name not in self.held or len(self.held[name]) < size:
+            self.held[name] = np.empty(size, np.float32)
+        return self.held[name][:size].reshape(shape)
+
+    def _rows(self, name: str, table: np.ndarray, at: np.ndarray) -> np.ndarray:
+        # "clip" writes straight to the given memory; all places are within the table
+        return table.take(at, 0, out=self._room(name, len(at), table.shape[1]), mode="clip")
+
+    @staticmethod
+    def _bound(table: np.ndarray) -> None:
         # keeps every exponential within single precision
-        table = self.weights[rows]
         level = np.clip(table[:, -1], -20, 20)
-        table = np.clip(table, -2, 2)
+        np.clip(table, -2, 2, out=table)
         table[:, -1] = level
-        self.weights[rows] = table
 
     def _forward(self, line: np.ndarray):
         """For the symbols of a line but the outer ones, in order of their classes.
@@ -152,19 +164,22 @@ class Network:
         runs of each class, probabilities times their sums, and the sums.
         """
         n = len(line) - 2 * SIDE
-        seen = np.ascontiguousarray(self.near.take(line, 0).T)
-        hidden, part = np.repeat(self.lift.T, n, 1), np.empty((HIDDEN + 1, n), np.float32)
+        seen, hidden, part = (self._room(name, HIDDEN + 1, size) for name, size in (("seen", len(line)), ("sum", n), ("part", n)))
+        seen[:] = self._rows("rows", self.near, line).T
+        hidden[:] = self.lift.T
         for k, o in enumerate(OFFSETS):
             hidden += np.multiply(self.side[k][:, None], seen[:, SIDE + o : SIDE + o + n], out=part)
         target = line[SIDE : SIDE + n]
         order = np.argsort((target // self.classes).astype(np.int16), kind="stable")
         order = order[: n - np.count_nonzero(target == self.gap)]  # gaps have the last class
-        hidden = np.ascontiguousarray(np.tanh(hidden, out=hidden).T).take(order, 0)
+        rows = self._room("rows", n, HIDDEN + 1)
+        rows[:] = np.tanh(hidden, out=hidden).T
+        hidden = self._rows("hidden", rows, order)
         hidden[:, -1] = 1
         target = target[order]
         ends = np.searchsorted(target // self.classes, np.arange(self.classes + 1))
         runs = [(a, b, slice(c * self.classes, (c + 1) * self.classes)) for c, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())) if a < b]
-        p = np.empty((2, len(order), self.classes), np.float32)
+        p = self._room("p", 2, len(order), self.classes)
         np.matmul(hidden, self.top.T, out=p[0])
         for a, b, own in runs:
             np.matmul(hidden[a:b], self.inside[own].T, out=p[1, a:b])
@@ -184,25 +199,32 @@ class Network:
         seen, order, hidden, target, runs, p, total = self._forward(line)
         n, at = len(line) - 2 * SIDE, np.arange(len(order))
         first = len(self.near)
-        slope = np.zeros_like(self.weights[first:])
+        slope = self._room("slope", *self.weights[first:].shape)
+        slope[:] = 0
         inside, top, side, lift = np.split(slope, np.cumsum([self.gap, self.classes, len(OFFSETS)]))
         p[0, at, target // self.classes] -= total[0]
         p[1, at, target % self.classes] -= total[1]
-        shares = hidden / total[:, :, None]
+        shares = np.divide(hidden, total[:, :, None], out=self._room("shares", 2, *hidden.shape))
         top[:] = p[0].T @ shares[0]
-        back = p[0] @ self.top / total[0][:, None]
-        within = np.empty_like(back)
+        back, within = self._room("back", 2, *hidden.shape)
+        np.matmul(p[0], self.top, out=back)
+        back /= total[0][:, None]
         for a, b, own in runs:
             np.matmul(p[1, a:b], self.inside[own], out=within[a:b])
             np.matmul(p[1, a:b].T, shares[1, a:b], out=inside[own])
         self.touched[first : first + self.gap] += np.repeat(np.bincount(target // self.classes, minlength=self.classes), self.classes)
         self.touched[first + self.gap :] += len(order)
-        back += within / total[1][:, None]
-        inner = np.zeros((n, HIDDEN + 1), np.float32)
-        inner[order] = back * (1 - hidden**2)
-        inner = np.ascontiguousarray(inner.T)
+        within /= total[1][:, None]
+        back += within
+        np.multiply(hidden, hidden, out=hidden)
+        back *= np.subtract(1, hidden, out=hidden)
+        rows = self._room("rows", n, HIDDEN + 1)
+        rows[:] = 0
+        rows[order] = back
+        inner, part, around = self._room("sum", HIDDEN + 1, n), self._room("part", HIDDEN + 1, n), self._room("around", *seen.shape)
+        inner[:] = rows.T
         lift[0] = inner.sum(1)
-        around, part = np.zeros_like(seen), np.empty_like(inner)
+        around[:] = 0
         for k, o in enumerate(OFFSETS):
             around[:, SIDE + o : SIDE + o + n] += np.multiply(self.side[k][:, None], inner, out=part)
             side[k] = np.einsum("ij,ij->i", inner, seen[:, SIDE + o : SIDE + o + n])
@@ -210,14 +232,21 @@ class Network:
         symbols = np.flatnonzero(count)
         place = (np.cumsum(count > 0) - 1)[line]
         self.touched[symbols] += count[symbols]
-        self._step(symbols, np.stack([np.bincount(place, row) for row in around], 1).astype(np.float32), rate)
+        self._step(symbols, np.stack([np.bincount(place, row) for row in around], 1, out=self._room("near", len(symbols), HIDDEN + 1), casting="same_kind"), rate)
         self._step(slice(first, None), slope, rate)
         return len(order)
 
     def _step(self, rows, slope: np.ndarray, rate: float) -> None:
-        self.speed[rows] += slope**2
-        self.weights[rows] -= rate * slope / np.sqrt(self.speed[rows])
-        self._bound(rows)
+        some = not isinstance(rows, slice)
+        speed, weights = (self._rows(name, table, rows) if some else table[rows] for name, table in (("speed", self.speed), ("weights", self.weights)))
+        part = np.multiply(slope, slope, out=self._room("part", *slope.shape))
+        speed += part
+        slope *= rate
+        slope /= np.sqrt(speed, out=part)
+        weights -= slope
+        self._bound(weights)
+        if some:
+            self.speed[rows], self.weights[rows] = speed, weights
 
 
 def _line(symbols: np.ndarray, first: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from creditlens.llm.pseudo_likelihood import fit_language_model, score_documents, shares
+from creditlens.llm.pseudo_likelihood import RUN, SIDE, Network, Vocabulary, fit_language_model, score_documents, shares
 from creditlens.llm.range_join import range_join
 from creditlens.sources.scratch import Scratch
 from tests.llm import plain
@@ -86,3 +87,27 @@ def test_unseen_words_inherit_no_counts(spark):
 def test_every_symbol_is_learnt_once(n):
     runs = sorted(run for turn in shares(n, 2) for run in turn)
     assert [a for a, _ in runs] + [n] == [0] * (n > 0) + [b for _, b in runs] + [n] * (n == 0)
+
+
+def test_steps_share_their_memory():
+    """Later steps need little new memory, and what earlier ones left there changes no result."""
+    draw = np.random.default_rng(3)
+    counts = 1e6 / np.arange(1, 64**2 + 1)
+    network = Network.untrained(Vocabulary(np.zeros(0), np.zeros(0), counts))
+    lines = [draw.choice(64**2, n + 2 * SIDE, p=counts / counts.sum()) for n in (RUN, 700, RUN)]
+    lines[1][300:310] = network.gap
+    network.learn(lines[0])
+    tracemalloc.start()
+    try:
+        for line in lines:
+            network.learn(line)
+        assert tracemalloc.get_traced_memory()[1] < 2 << 20
+    finally:
+        tracemalloc.stop()
+    for line in lines:
+        assert np.array_equal(network.log_probability(line), Network(64, network.weights).log_probability(line))
+    fresh = Network(64, network.weights)
+    fresh.speed, fresh.touched = network.speed.copy(), network.touched.copy()
+    for one in (network, fresh):
+        one.learn(lines[1])
+    assert np.array_equal(network.weights, fresh.weights) and np.array_equal(network.speed, fresh.speed)
