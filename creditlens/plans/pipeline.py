@@ -21,7 +21,7 @@ from creditlens.operators.segments import group_stats, multi_event_rate
 from creditlens.plans.audit_jobs import code_rules
 from creditlens.plans.common import applications, current_of
 from creditlens.plans.ingest_jobs import ingest
-from creditlens.plans.star_jobs import orphan_keys, publish_star
+from creditlens.plans.star_jobs import publish_star
 from creditlens.sources.inputs import Inputs
 from creditlens.sources.tables import TableStore, new_run_id, read_table, stage, work_root
 
@@ -51,7 +51,7 @@ def audit_table(cur: DataFrame) -> DataFrame:
 
 
 def star_audit(store: TableStore, run_id: str | None = None) -> DataFrame:
-    """NULL counts of every column of the written star tables, plus orphan fact keys."""
+    """NULL counts of every column of the written star tables, plus the orphan fact keys found when they were published."""
     parts = []
     for name in ("dim_customer", "dim_loan", "dim_date", "fact_credit"):
         t = store.read(name, run_id)
@@ -60,9 +60,8 @@ def star_audit(store: TableStore, run_id: str | None = None) -> DataFrame:
                 F.lit(name).alias("table_name"), "column_name", F.lit("null").alias("check"), F.col("n_missing").alias("n_flagged")
             )
         )
-    orphans = orphan_keys(*(store.read(t, run_id) for t in ("fact_credit", "dim_customer", "dim_loan", "dim_date")))
     parts.append(
-        orphans.select(
+        store.read("orphan_keys", run_id).select(
             F.lit("fact_credit").alias("table_name"),
             F.col("key_name").alias("column_name"),
             F.lit("orphan").alias("check"),
@@ -143,7 +142,7 @@ def credit_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 STAGES = ["ingest", "star_schema", "quality_audit", "risk_report"]
 STAGE_TABLES = {
     "ingest": ["raw_export"],
-    "star_schema": ["dim_customer", "dim_loan", "dim_date", "fact_credit"],
+    "star_schema": ["dim_customer", "dim_loan", "dim_date", "fact_credit", "orphan_keys"],
     "quality_audit": ["quality_audit"],
     "risk_report": ["risk_report", "model_top_coefficients"],
 }

@@ -51,6 +51,8 @@ def publish_star(apps: DataFrame, store: TableStore, run_id: str | None = None,
 
     The four tables become visible at once, and only after every fact key has
     been found in its dimension; otherwise the run fails and publishes nothing.
+    The result of that search is published with them as orphan_keys, so that an
+    audit need not repeat it.
 
     ``cur`` may pass already-written current applications; otherwise they are derived from ``apps``.
     """
@@ -66,8 +68,9 @@ def publish_star(apps: DataFrame, store: TableStore, run_id: str | None = None,
         credit_fact(cur, written["dim_customer"], written["dim_loan"]), "fact_credit"
     )
     written["fact_credit"] = pending["fact_credit"].table
-    bad = orphan_keys(*(written[t] for t in ("fact_credit", "dim_customer", "dim_loan", "dim_date"))).filter("orphans > 0")
-    problems = bad.collect()
+    orphans = orphan_keys(*(written[t] for t in ("fact_credit", "dim_customer", "dim_loan", "dim_date")))
+    pending["orphan_keys"] = store.write_pending(orphans, "orphan_keys")
+    problems = pending["orphan_keys"].table.filter("orphans > 0").collect()
     if problems:
         raise RuntimeError(f"fact keys without a dimension row: {problems}")
     store.publish(list(pending.values()), run_id)

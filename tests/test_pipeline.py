@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from creditlens.plans.pipeline import run_nightly
+from creditlens.plans.pipeline import run_nightly, star_audit
 from creditlens.sources.tables import TableStore
 
 
@@ -24,3 +24,12 @@ def test_resume_matches_uninterrupted_run(spark, small_dir):
     fact = store.read("fact_credit", "r2")
     assert fact.count() == fact.select("application_id").distinct().count()
     assert dict(_inventory(whole))["quality_audit"] == 21
+
+
+def test_star_audit_takes_over_the_search_for_orphan_keys(spark, small_dir):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="nightly-star-"))
+    run_nightly(spark, small_dir, store.root, run_id="r1", stop_after="star_schema")
+    audit = star_audit(store, "r1")
+    assert "Join" not in audit._jdf.queryExecution().optimizedPlan().toString()
+    found = audit.where("check = 'orphan'").collect()
+    assert sorted(tuple(r) for r in found) == [("fact_credit", f"{key}_id", "orphan", 0) for key in ("customer", "date", "loan")]
