@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions import utc_date
@@ -91,17 +91,20 @@ def track_record(apps: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def is_serious() -> Column:
+    """Whether a servicer report says that the loan has defaulted or is 90 days late."""
+    return (F.col("loan_status") == 1) | (F.col("days_past_due") >= 90)
+
+
 def default_alerts(reports: DataFrame) -> DataFrame:
     """One row per loan that ever had a serious report: the first such report, and what its applicant owed by then.
 
-    ``reports`` are servicer reports with the loan's ``applicant_id``. A report is
-    serious when the loan has defaulted or is 90 days late. As in
+    ``reports`` are servicer reports with the loan's ``applicant_id``. As in
     :func:`track_record`, every report changes its applicant's totals, and running
     sums over range buckets give the totals at each instant; a person with very
     many loans is spread over several buckets.
     """
-    serious = (F.col("loan_status") == 1) | (F.col("days_past_due") >= 90)
-    first = reports.where(serious).groupBy("application_id", "applicant_id").agg(F.min(F.struct("reported_at", "update_id")).alias("first"))
+    first = reports.where(is_serious()).groupBy("application_id", "applicant_id").agg(F.min(F.struct("reported_at", "update_id")).alias("first"))
     changes = report_changes(reports).select("applicant_id", "reported_at", F.col("reported").alias("loans"), "balance")
     totals = ["loans", "balance"]
     instants = changes.groupBy("applicant_id", "reported_at").agg(*[F.sum(c).cast(MONEY).alias(c) for c in totals])

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.operators.current import latest_per_key
-from creditlens.operators.history import default_alerts
+from creditlens.operators.history import default_alerts, is_serious
+from creditlens.sources.scratch import Scratch
 from creditlens.sources.tables import TableStore, new_run_id
 from creditlens.streaming.common import run_until_caught_up
 
@@ -27,12 +28,20 @@ ALERTS_SCHEMA = "application_id bigint, applicant_id bigint, update_id bigint, a
 def raise_alerts(store: TableStore, borrowers: DataFrame, applicants: DataFrame) -> None:
     """Write the alerts of these applicants that are new or have changed.
 
-    ``borrowers`` tells the applicant of every current application.
+    ``borrowers`` tells the applicant of every current application. Most people
+    never miss a payment: only the reports of those with a serious one are
+    gathered, and written once for the several steps that read them.
     """
-    theirs = borrowers.join(applicants, "applicant_id", "left_semi")
-    found = default_alerts(store.read_log(REPORTS, REPORTS_SCHEMA).join(theirs, "application_id"))
-    fresh = found.join(current_alerts(store), found.columns, "left_anti")
-    store.append_log(fresh.withColumn("version", F.lit(new_run_id())), ALERTS)
+    reports = store.read_log(REPORTS, REPORTS_SCHEMA)
+    if reports.isEmpty():
+        return
+    late = borrowers.join(reports.where(is_serious()).select("application_id"), "application_id", "left_semi")
+    with Scratch(store.spark, "alerts") as scratch:
+        at_risk = scratch.keep(late.select("applicant_id").distinct().join(applicants, "applicant_id", "left_semi"), "at-risk")
+        theirs = borrowers.join(at_risk, "applicant_id", "left_semi")
+        found = default_alerts(scratch.keep(reports.join(theirs, "application_id"), "reports"))
+        fresh = found.join(current_alerts(store), found.columns, "left_anti")
+        store.append_log(fresh.withColumn("version", F.lit(new_run_id())), ALERTS)
 
 
 def current_alerts(store: TableStore) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditlens.operators.current import current_applications
+from creditlens.operators.history import default_alerts
 from creditlens.operators.ranking import exact_auc
 from creditlens.plans import stream_jobs
 from creditlens.plans.common import applications
@@ -150,3 +151,30 @@ def test_alerts_are_raised_once_and_corrected(spark):
     assert deliver("b", first) == {1: (10, 10, 2, 140.0)} and written() == 1
     late = [(15, 1, "2024-02-01", "2024-04-05", 1, None, float("nan")), (16, 3, "2024-04-01", "2024-04-20", 1, None, None)]
     assert deliver("c", late) == {1: (15, 5, 1, 0.0), 3: (16, 20, 1, 0.0)} and written() == 3
+
+
+def test_alerts_gather_only_the_reports_of_people_with_a_serious_one(spark, monkeypatch):
+    """Made-up reports; ids, applicants and figures may be null, and rows may repeat."""
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    borrowers = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, None), (None, 9), (5, 10)], "application_id long, applicant_id long")
+    everyone = borrowers.select("applicant_id").distinct()
+    gathered = []
+    monkeypatch.setattr(alerts, "default_alerts", lambda reports: gathered.append(sorted(r.update_id for r in reports.collect())) or default_alerts(reports))
+    alerts.raise_alerts(store, borrowers, everyone)
+    assert gathered == []  # no reports yet
+    month, day = dt.date(2024, 3, 1), lambda d: dt.datetime(2024, 4, d)
+    reports = [
+        (10, 1, month, day(9), 1, None, 100.0),
+        (10, 1, month, day(9), 1, None, 100.0),
+        (11, 2, month, day(8), None, None, 40.0),
+        (12, 3, month, day(8), 0, 89, 5.0),
+        (13, 4, month, day(8), 1, 120, 5.0),
+        (14, None, month, day(8), 1, 120, 5.0),
+        (15, 5, month, day(8), None, 90, None),
+    ]
+    store.append_log(spark.createDataFrame(reports, alerts.REPORTS_SCHEMA), alerts.REPORTS)
+    alerts.raise_alerts(store, borrowers, everyone.where("applicant_id <> 10"))
+    assert gathered == [[10, 10, 11]]
+    alerts.raise_alerts(store, borrowers, everyone)
+    found = {r.application_id: (r.applicant_id, r.update_id, r.loans, r.total_balance) for r in alerts.current_alerts(store).collect()}
+    assert found == {1: (7, 10, 2, 140.0), 5: (10, 15, 1, 0.0)}
