op10_embedding_links: compare vectors of two cells once

Symptom: linking near-copies among embeddings moves and compares far more vectors than it has, and the more so the more there are.
Evidence: a vector visited every cell that might hold a neighbour, and that cell's vectors visited back, so each pair across two cells was moved and compared twice.
Fix: only vectors of the higher-numbered cell visit the other, and a link found there counts for both ends.
Effect: at 0.6 GB of input CPU 367 -> 301 s, shuffle 1.07 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 257 -> 147 MB; at 6 GB of input CPU 11451 -> 5303 s, shuffle 47.89 -> 33.20 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.61 GB, longest task 69 -> 42 s, peak JVM execution memory of a task 772 -> 639 MB; with hot keys, at 0.6 GB of input CPU 328 -> 264 s, shuffle 0.70 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 162 -> 104 MB.

@@ -1,12 +1,14 @@
 """Near-copies among embeddings by an exact metric range join.
 
 The angle between vectors is a metric. Every vector belongs to the cell of its
-nearest pivot. A vector also visits each other cell that may hold a neighbour
-of it: by the triangle inequality, only cells whose pivot is no farther than
-the cell's radius plus the range, and no farther than its own pivot plus twice
-the range. Each cell is then joined by itself, so no link is lost and none is
-counted twice. Members and visitors of large cells are dealt into blocks, and
-a task compares two blocks of a bounded number of vectors.
+nearest pivot. A vector also visits other cells that may hold a neighbour of it:
+by the triangle inequality, only cells whose pivot is no farther than the cell's
+radius plus the range, and no farther than its own pivot plus twice the range.
+Of two cells, only the vectors of the higher-numbered one visit the other. Each
+cell is then joined by itself, and a link with a visitor counts for both ends,
+so no link is lost and none is counted twice. Members and visitors of large
+cells are dealt into blocks, and a task compares two blocks of a bounded number
+of vectors.
 
 The cost follows the data: tight groups stay in their cells, while vectors far
 from everything visit many. Where most are far apart, as in many dimensions, the
@@ -39,10 +41,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def _join_block(cosine: float):
     def join(table: pa.Table) -> pa.Table:
-        """Links of a block's members with the other vectors there: how many, and enough to stay connected."""
+        """Links of a block's members with the other vectors there: how many, and enough to stay connected.
+
+        Two members of a cell meet twice, once from each side; a visitor is met once, so its links count here too.
+        """
         ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
         x, own = _matrix(table.column("vector")), table.column("own").to_numpy(zero_copy_only=False)
         members, guests = np.flatnonzero(own), np.flatnonzero(~own | table.column("both").to_numpy(zero_copy_only=False))
+        visiting = table.column("visits").to_numpy(zero_copy_only=False)[guests]
         # single precision settles all pairs but those within its error of the limit
         short, error = x.astype(np.float32), x.shape[1] * 2.0**-22
         counts, part, links = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
@@ -56,6 +62,8 @@ def _join_block(cosine: float):
                 linked[i, j] = np.einsum("ij,ij->i", x[rows[i]], x[guests[j]]) >= cosine
             linked &= rows[:, None] != guests[None, :]
             counts[rows] = linked @ copies[guests]
+            met = np.flatnonzero(visiting & linked.any(0))
+            counts[guests[met]] += copies[rows] @ linked[:, met]
             for i in np.flatnonzero(linked.any(1)):
                 row, others = rows[i], guests[linked[i]]
                 parts, first = np.unique(part[others], return_index=True)
@@ -133,6 +141,7 @@ def _links_of(classes: DataFrame, count: int, scratch: Scratch, cosine: float, c
             far = angles(batch)
             nearest, least = far.argmin(1), far.min(1)
             near = (far <= radius + reach) & (far <= least[:, None] + 2 * reach) & (radius >= 0)
+            near &= np.arange(len(pivots)) < nearest[:, None]
             near[np.arange(len(far)), nearest] = True
             row, cells = np.nonzero(near)
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row)), pa.array(cells), pa.array(cells == nearest[row])], names=["id", "cell", "own"])
@@ -144,9 +153,9 @@ def _links_of(classes: DataFrame, count: int, scratch: Scratch, cosine: float, c
     placed = placed.join(sizes, "cell").select("*", F.pmod(F.xxhash64("id"), F.col("members")).alias("i"), F.pmod(F.xxhash64("id", "cell"), F.col("all")).alias("j"))
     # members of block i meet everyone of block j in the cell
     numbers = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    as_member = placed.where("own").select("id", "cell", "i", numbers("all").alias("to"), F.lit(True).alias("own"), F.col("j").alias("home"))
-    as_member = as_member.select("id", "cell", "i", F.col("to").alias("j"), "own", (F.col("to") == F.col("home")).alias("both"))
+    as_member = placed.where("own").select("id", "cell", "i", numbers("all").alias("to"), F.lit(True).alias("own"), F.lit(False).alias("visits"), F.col("j").alias("home"))
+    as_member = as_member.select("id", "cell", "i", F.col("to").alias("j"), "own", "visits", (F.col("to") == F.col("home")).alias("both"))
     as_guest = placed.select("id", "cell", numbers("members").alias("to"), "j", "own", F.col("i").alias("home")).where("not own or home <> to")
-    as_guest = as_guest.select("id", "cell", F.col("to").alias("i"), "j", F.lit(False).alias("own"), F.lit(False).alias("both"))
+    as_guest = as_guest.select("id", "cell", F.col("to").alias("i"), "j", F.lit(False).alias("own"), (~F.col("own")).alias("visits"), F.lit(False).alias("both"))
     dealt = as_member.unionAll(as_guest).join(classes.select("id", "copies", "vector"), "id")
     return scratch.keep(dealt.groupBy("cell", "i", "j").applyInArrow(_join_block(cosine), "a long, b long, n long"), f"{name}-found")

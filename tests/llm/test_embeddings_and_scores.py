@@ -37,6 +37,25 @@ def test_equals_all_pairs(spark, cell, block):
     assert Counter(got) == Counter(plain.embedding_links(rows))
 
 
+def test_two_cells_meet_once(spark):
+    """Vectors at random angles: each may have neighbours in every cell."""
+    kept = {}
+
+    class Watched(Scratch):
+        def keep(self, df, name):
+            kept[name] = super().keep(df, name)
+            return kept[name]
+
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.random.default_rng(3).normal(size=(200, 12)))], "vec_id long, embedding array<float>")
+    with Watched(spark, "test") as scratch:
+        range_join(table, scratch, cosine=0.5, cell=40).collect()
+        places = kept["links-12"].collect()
+    home = {r.id: r.cell for r in places if r.own}
+    visits = {(home[r.id], r.cell) for r in places if not r.own}
+    assert len(home) == 200 and visits
+    assert not visits & {(there, here) for here, there in visits}
+
+
 def test_no_vectors(spark):
     with Scratch(spark, "test") as scratch:
         assert range_join(spark.createDataFrame([], "vec_id long, embedding array<float>"), scratch).collect() == []
